@@ -42,7 +42,7 @@ def filter_municipality(raw: DataFrame, ids: Iterable[int | str]) -> DataFrame:
 def keep_known_municipalities(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Rows whose ``ID_MUNICIP`` is a municipality of the list (a semi join)."""
     known = municipalities.select(F.col(MUNICIPALITY).alias("ID_MUNICIP"))
-    return raw.join(known, "ID_MUNICIP", "left_semi")
+    return raw.join(known, "ID_MUNICIP", "left_semi").select(*raw.columns)
 
 
 def drop_denied_units(raw: DataFrame, denied: Iterable[int] = DENIED_UNITS) -> DataFrame:

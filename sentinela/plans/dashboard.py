@@ -91,6 +91,6 @@ def load_city_dashboard(
     centers = city_center(municipalities, geocodes)
     map_table = classified.join(marker_scale(panel), [MUNICIPALITY, YEAR_WEEK], "left").join(
         centers, MUNICIPALITY, "left"
-    )
+    ).select(*classified.columns, "marker_scale", "center_lat", "center_lon")
     channel = endemic_channel(weekly_totals(panel), method=method)
     return Dashboard(map=map_table, channel=channel)
