@@ -168,10 +168,14 @@ disease_totals AS (
 """
 
 
-def _q(body: str) -> str:
+def with_common_tables(body: str) -> str:
+    """``body`` preceded by the shared common table expressions (clean, counts, panel, band...)."""
     return _CTES + body
 
 
+_q = with_common_tables
+
+
 _CLEAN_COLS = ", ".join(CLEAN_COLUMNS)
 _RAW_COLS = ", ".join(NOTIFICATION_COLUMNS)
 _EXPORT_COLS = ", ".join(EXPORT_COLUMNS)

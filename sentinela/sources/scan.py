@@ -24,7 +24,8 @@ def scan_notifications(
     The header must name the declared columns in order (``enforceSchema``
     off), and any value that does not parse fails the read (``FAILFAST``), so
     an unfit file yields an error, never a partial table.  Empty fields are
-    nulls.  The CSV source splits large files across tasks.
+    nulls, and white space around values is kept as written.  The CSV source
+    splits large files across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     return (
@@ -33,6 +34,8 @@ def scan_notifications(
         .option("encoding", encoding)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", DATE_FORMAT)
         .option("timestampFormat", timestamp_format)
         .csv(paths)
@@ -46,6 +49,8 @@ def write_notifications_csv(
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", encoding)
         .option("dateFormat", DATE_FORMAT)
         .option("timestampFormat", timestamp_format)
