@@ -166,6 +166,8 @@ def read_incremental_counts(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "build_city_results",
+    "clean_notifications",
+    "unit_week_counts",
     "build_stages",
     "merge_extracts",
     "quarantine_and_clean",
