@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.weeks import split_week, split_year
-from sentinela.operators.panel import DEFAULT_YEARS, WEEKS_PER_YEAR, calendar, in_calendar
+from sentinela.operators.panel import DEFAULT_YEARS, WEEKS_PER_YEAR
 from sentinela.schema import MUNICIPALITY, YEAR_WEEK
 
 TUKEY_K = 1.5
@@ -43,21 +43,41 @@ def weekly_totals(panel: DataFrame) -> DataFrame:
     )
 
 
+def calendar_weeks(years: tuple[int, int] = DEFAULT_YEARS, weeks: int = WEEKS_PER_YEAR) -> Column:
+    """The calendar's YYYYWW codes as one array expression, in order."""
+    first, last = years
+    n = (last - first + 1) * weeks
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        lambda i: ((F.lit(first) + F.floor(i / weeks)) * 100 + i % weeks + 1).cast("int"),
+    )
+
+
 def weekly_totals_from_counts(
     valid: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, weeks: int = WEEKS_PER_YEAR
 ) -> DataFrame:
-    """The same totals straight from the valid sparse counts, without a unit panel.
-
-    Each municipality with a valid count gets a zero row for every calendar
-    week (a broadcast of the fixed calendar); the observed counts are added
-    in one aggregation, which also brings in weeks outside the calendar.
+    """The panel's weekly totals straight from the valid sparse counts, in one pass.
+
+    Counts are summed per municipality-week, then gathered per municipality
+    into a week -> cases map (at most one entry per observed week, so the
+    group is bounded by the calendar, not by the data).  Exploding the
+    union of the calendar and the observed weeks gives every week of the
+    municipality's panel, zero where nothing was counted.  The input is read
+    once: no distinct municipality list is taken from a second scan.
     """
-    cal = calendar(valid.sparkSession, years, weeks).select(YEAR_WEEK)
-    zeros = valid.select(MUNICIPALITY).distinct().crossJoin(F.broadcast(cal)).select(
-        MUNICIPALITY, YEAR_WEEK, F.lit(0).cast("long").alias("cases")
+    sums = valid.groupBy(MUNICIPALITY, YEAR_WEEK).agg(F.sum("cases").cast("long").alias("cases"))
+    per_city = sums.groupBy(MUNICIPALITY).agg(
+        F.map_from_entries(F.collect_list(F.struct(YEAR_WEEK, "cases"))).alias("obs")
+    )
+    all_weeks = F.array_union(calendar_weeks(years, weeks), F.map_keys(F.col("obs")))
+    dense = per_city.select(MUNICIPALITY, "obs", F.explode(all_weeks).alias(YEAR_WEEK))
+    return dense.select(
+        MUNICIPALITY,
+        YEAR_WEEK,
+        split_year(F.col(YEAR_WEEK)).alias("year"),
+        split_week(F.col(YEAR_WEEK)).alias("week"),
+        F.coalesce(F.try_element_at(F.col("obs"), F.col(YEAR_WEEK)), F.lit(0).cast("long")).alias("cases"),
     )
-    observed = valid.select(MUNICIPALITY, YEAR_WEEK, F.col("cases").cast("long"))
-    return weekly_totals(zeros.unionByName(observed))
 
 
 def median_sorted(xs: Column) -> Column:
@@ -275,11 +295,34 @@ def seasonal_mean(panel: DataFrame) -> DataFrame:
     return panel.groupBy(MUNICIPALITY, "week").agg(F.avg(F.col("cases").cast("double")).alias("seasonal_mean"))
 
 
-def attach_seasonal_mean(panel: DataFrame) -> DataFrame:
+def seasonal_mean_from_counts(
+    valid: DataFrame, years: tuple[int, int] = DEFAULT_YEARS, weeks: int = WEEKS_PER_YEAR
+) -> DataFrame:
+    """The panel's seasonal mean computed from the sparse counts alone.
+
+    Every unit of a municipality has a panel row for every week of that
+    municipality, so the mean over the panel's cells of a week of year is
+    the week's case sum over (units x weeks of that week of year).  Only
+    the small counts are read; the panel is never built for it.
+    """
+    totals = weekly_totals_from_counts(valid, years, weeks)
+    per_week = totals.groupBy(MUNICIPALITY, "week").agg(
+        F.sum("cases").alias("_sum"), F.count(F.lit(1)).alias("_weeks")
+    )
+    units = valid.groupBy(MUNICIPALITY).agg(F.count_distinct("unit_id").alias("_units"))
+    return per_week.join(units, MUNICIPALITY).select(
+        MUNICIPALITY, "week", (F.col("_sum") / (F.col("_units") * F.col("_weeks"))).alias("seasonal_mean")
+    )
+
+
+def attach_seasonal_mean(panel: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """Every panel row with the seasonal mean of its municipality and week.
 
-    The mean comes from a partial aggregation (no window over a possibly
-    large municipality-week partition) and is joined back; it has at most
-    53-odd rows per municipality.
+    ``means`` (one row per municipality and week, as from
+    ``seasonal_mean_from_counts``) avoids reading the panel twice; without
+    it the mean is a partial aggregation of ``panel``.  Either way it has at
+    most 53-odd rows per municipality and is joined back, never computed
+    with a window over a large municipality-week partition.
     """
-    return panel.join(seasonal_mean(panel), [MUNICIPALITY, "week"], "left")
+    means = seasonal_mean(panel) if means is None else means
+    return panel.join(means.select(MUNICIPALITY, "week", "seasonal_mean"), [MUNICIPALITY, "week"], "left")

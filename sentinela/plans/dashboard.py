@@ -22,28 +22,32 @@ def marker_scale(panel: DataFrame) -> DataFrame:
     return panel.groupBy(MUNICIPALITY, YEAR_WEEK).agg(F.when(same, 4).otherwise(15).cast("int").alias("marker_scale"))
 
 
-def classify_panel(panel: DataFrame, factor: float = 1.0) -> DataFrame:
+def classify_panel(panel: DataFrame, factor: float = 1.0, means: DataFrame | None = None) -> DataFrame:
     """``panel`` with seasonal mean and the below/above class (a tie is below)."""
-    with_mean = attach_seasonal_mean(panel)
+    with_mean = attach_seasonal_mean(panel, means)
     return with_mean.withColumn("level", classify_vs_mean(F.col("cases"), F.col("seasonal_mean"), factor))
 
 
-def classified_panel(panel: DataFrame) -> DataFrame:
+def classified_panel(panel: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """The panel with seasonal mean, class and floored count, as a loaded city holds it."""
-    return classify_panel(panel).select(
+    return classify_panel(panel, means=means).select(
         *PANEL_COLUMNS, "seasonal_mean", "level", floor_cases(F.col("cases")).alias("cases_floor")
     )
 
 
-def map_snapshot(panel: DataFrame, year: int, week: int, centers: DataFrame) -> DataFrame:
+def map_snapshot(panel: DataFrame, year: int, week: int, centers: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """One year-week's units with point, cases, previous-week size, class, scale and center.
 
     The seasonal mean of a week of year needs only panel rows of that week,
-    so the week filter reaches the scan; the year-week slice is taken from
-    the stored panel, whose previous-week sizes were computed before slicing.
+    so the week filter reaches the scan (or ``means`` supplies it); the
+    year-week slice is taken from the panel, whose previous-week sizes were
+    computed before slicing.
     """
-    same_week = panel.where(F.col("week") == week)
-    means = same_week.groupBy(MUNICIPALITY).agg(F.avg(F.col("cases").cast("double")).alias("seasonal_mean"))
+    if means is None:
+        same_week = panel.where(F.col("week") == week)
+        means = same_week.groupBy(MUNICIPALITY).agg(F.avg(F.col("cases").cast("double")).alias("seasonal_mean"))
+    else:
+        means = means.where(F.col("week") == week).select(MUNICIPALITY, "seasonal_mean")
     rows = slice_week(panel, year, week)
     scale = marker_scale(rows)
     out = rows.join(means, MUNICIPALITY, "left").join(scale, [MUNICIPALITY, YEAR_WEEK], "left")

@@ -46,7 +46,10 @@ def _clean(spark, root):
 
 
 def _counts(spark, root):
-    return count_ops.unit_week_counts(_clean(spark, root))
+    """Unit-week counts, checkpointed: many queries read them several times, and
+    they are small next to the notifications (units times weeks), so every
+    later use reads the checkpoint instead of scanning notifications again."""
+    return count_ops.unit_week_counts(_clean(spark, root)).checkpoint()
 
 
 def _valid(spark, root):
@@ -71,6 +74,10 @@ def _totals(spark, root):
     return seasonal.weekly_totals_from_counts(_valid(spark, root))
 
 
+def _means(spark, root):
+    return seasonal.seasonal_mean_from_counts(_valid(spark, root))
+
+
 # --- scans, sources and sinks --------------------------------------------------
 
 def write_stage(spark, root):
@@ -255,7 +262,7 @@ def floor_cases(spark, root):
 
 
 def classify_vs_mean(spark, root):
-    rows = seasonal.attach_seasonal_mean(_panel(spark, root))
+    rows = seasonal.attach_seasonal_mean(_panel(spark, root), _means(spark, root))
     return rows.select(MUNICIPALITY, UNIT, YEAR_WEEK, "cases", "seasonal_mean",
                        classify_vs_mean_col(F.col("cases"), F.col("seasonal_mean")).alias("level"))
 
@@ -267,11 +274,12 @@ def weekly_totals(spark, root):
 
 
 def seasonal_mean(spark, root):
-    return seasonal.seasonal_mean(_panel(spark, root))
+    return _means(spark, root)
 
 
 def attach_seasonal_mean(spark, root):
-    return seasonal.attach_seasonal_mean(_panel(spark, root)).select(*PANEL_COLUMNS, "seasonal_mean")
+    rows = seasonal.attach_seasonal_mean(_panel(spark, root), _means(spark, root))
+    return rows.select(*PANEL_COLUMNS, "seasonal_mean")
 
 
 def seasonal_min(spark, root):
@@ -345,7 +353,7 @@ def map_snapshot(spark, root):
     """Every unit of the default snapshot week on the map."""
     year, week = DEFAULT_SNAPSHOT
     centers = geo.city_center(_t(spark, root, "municipalities"), _t(spark, root, "geocodes"))
-    return dashboard.map_snapshot(_panel(spark, root), year, week, centers)
+    return dashboard.map_snapshot(_panel(spark, root), year, week, centers, _means(spark, root))
 
 
 def marker_scale(spark, root):
@@ -353,7 +361,7 @@ def marker_scale(spark, root):
 
 
 def classified_panel(spark, root):
-    return dashboard.classified_panel(_panel(spark, root))
+    return dashboard.classified_panel(_panel(spark, root), _means(spark, root))
 
 
 def unit_hotspots_top_k(spark, root):

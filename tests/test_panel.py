@@ -83,3 +83,10 @@ def test_order_panel_is_total_order(spark):
     _, _, _, valid, panel = _stages(spark, B.sample_rows(), [521880])
     keys = [(r.municipality_id, r.unit_id, r.year_week) for r in order_panel(panel.repartition(7)).collect()]
     assert keys == sorted(keys)
+
+
+def test_seasonal_mean_from_counts_equals_panel_mean(spark):
+    from sentinela.operators.seasonal import seasonal_mean_from_counts
+
+    _, _, _, valid, panel = _stages(spark, B.sample_rows() + B.edge_rows(), [521880, 520870])
+    assert sorted(seasonal_mean_from_counts(valid).collect()) == sorted(seasonal_mean(panel).collect())
