@@ -67,30 +67,34 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def upsert_by_key(path: str, keys: Sequence[str], schema: str, partition: str = MUNICIPALITY) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that replaces the rows of the batch's keys in ``path``.
+BATCH = "batch_id"
+
+
+def change_log_sink(path: str, columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink appending each micro-batch's changed keys to a log.
 
     Batches of an update-mode aggregation carry the new absolute values of
-    their keys, so replaying a batch after a failure writes the same rows:
-    the sink is idempotent.  Only municipalities in the batch are rewritten
-    (dynamic partition overwrite); the merged rows are checkpointed first so
-    the write never reads the partitions it replaces.
+    the keys they changed.  Batch ``n`` is written to ``<path>/batch_id=n``,
+    replacing only that folder, so replaying a batch after a failure writes
+    the same files again: the sink is idempotent.  A batch costs in
+    proportion to the keys it changed, never to the whole table.
     """
-    columns = [c.split()[0] for c in schema.split(",")]
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select(*columns)
-        stored = _read_or_empty(spark, path, schema).select(*columns)
-        touched = batch.select(partition).distinct()
-        kept = stored.join(touched, partition, "left_semi").join(batch.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(batch).checkpoint(eager=True)
-        (merged.hint("rebalance", partition).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+        batch.select(*columns).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
     return sink
 
 
+def latest_by_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The current table of a change log: each key's values from its latest batch."""
+    latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
+    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return _read_or_empty(spark, path, f"{schema}, {BATCH} long")
+
+
 COUNTS_SCHEMA_DDL = "municipality_id long, unit_id long, year_week int, cases long"
 TOTALS_SCHEMA_DDL = "municipality_id long, year_week int, cases long"
 
@@ -108,7 +112,7 @@ def stream_unit_week_counts(
     counts = unit_week_counts(clean_notifications(stream, municipalities))
     writer = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_by_key(out, [MUNICIPALITY, UNIT, YEAR_WEEK], COUNTS_SCHEMA_DDL))
+        .foreachBatch(change_log_sink(out, [MUNICIPALITY, UNIT, YEAR_WEEK, "cases"]))
     )
     return _run(writer, available_now)
 
@@ -126,44 +130,33 @@ def stream_city_week_totals(
     )
     writer = (
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_by_key(out, [MUNICIPALITY, YEAR_WEEK], TOTALS_SCHEMA_DDL))
+        .foreachBatch(change_log_sink(out, [MUNICIPALITY, YEAR_WEEK, "cases"]))
     )
     return _run(writer, available_now)
 
 
 ALERTS_SCHEMA_DDL = (
-    "municipality_id long, year_week int, week int, cases long, fence_lo double, fence_hi double, "
-    "label string, first_batch long"
+    "municipality_id long, year_week int, week int, cases long, fence_lo double, fence_hi double, label string"
 )
 
 
 def alert_sink(path: str, band: DataFrame) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink raising an alert when a running total leaves its band.
+    """``foreachBatch`` sink logging the municipality-weeks whose running total is above the band.
 
     ``band`` holds ``fence_lo`` and ``fence_hi`` per (municipality, week) and
     is small (about 53 rows per municipality), joined to each batch of
-    changed totals.  An alert keeps the batch that first raised it; later
-    batches update its running total.
+    changed totals.  Like ``change_log_sink`` it writes one idempotent
+    folder per batch.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.withColumn("week", split_week(F.col(YEAR_WEEK))).join(
             band.select(MUNICIPALITY, "week", "fence_lo", "fence_hi"), [MUNICIPALITY, "week"]
         )
-        high = rows.where(F.col("cases") > F.col("fence_hi")).withColumn("label", F.lit("high"))
-        stored = _read_or_empty(spark, path, ALERTS_SCHEMA_DDL)
-        first = stored.select(MUNICIPALITY, YEAR_WEEK, F.col("first_batch").alias("_first"))
-        fresh = high.join(first, [MUNICIPALITY, YEAR_WEEK], "left").select(
-            MUNICIPALITY, YEAR_WEEK, "week", F.col("cases").cast("long"), "fence_lo", "fence_hi", "label",
-            F.coalesce(F.col("_first"), F.lit(batch_id).cast("long")).alias("first_batch"),
+        high = rows.where(F.col("cases") > F.col("fence_hi")).select(
+            MUNICIPALITY, YEAR_WEEK, "week", F.col("cases").cast("long"), "fence_lo", "fence_hi",
+            F.lit("high").alias("label"),
         )
-        touched = fresh.select(MUNICIPALITY).distinct()
-        kept = stored.join(touched, MUNICIPALITY, "left_semi").join(
-            fresh.select(MUNICIPALITY, YEAR_WEEK), [MUNICIPALITY, YEAR_WEEK], "left_anti"
-        )
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MUNICIPALITY).parquet(path))
+        high.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
     return sink
 
@@ -186,20 +179,39 @@ def stream_anomaly_alerts(
     return _run(writer, available_now)
 
 
-def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The current contents of an upserted streaming table."""
-    columns = [c.split()[0] for c in schema.split(",")]
-    return _read_or_empty(spark, path, schema).select(*columns)
+def read_counts_log(spark: SparkSession, path: str) -> DataFrame:
+    """Current unit-week counts kept by ``stream_unit_week_counts``."""
+    log = _read_log(spark, path, COUNTS_SCHEMA_DDL)
+    return latest_by_key(log, [MUNICIPALITY, UNIT, YEAR_WEEK], ["cases"])
+
+
+def read_totals_log(spark: SparkSession, path: str) -> DataFrame:
+    """Current weekly totals kept by ``stream_city_week_totals``."""
+    log = _read_log(spark, path, TOTALS_SCHEMA_DDL)
+    return latest_by_key(log, [MUNICIPALITY, YEAR_WEEK], ["cases"])
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """One alert per municipality-week: the batch that first raised it and the latest total."""
+    log = _read_log(spark, path, ALERTS_SCHEMA_DDL)
+    values = ["week", "cases", "fence_lo", "fence_hi", "label"]
+    latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
+    return log.groupBy(MUNICIPALITY, YEAR_WEEK).agg(latest, F.min(BATCH).alias("first_batch")).select(
+        MUNICIPALITY, YEAR_WEEK, *[F.col(f"_v.{v}").alias(v) for v in values], "first_batch"
+    )
 
 
 __all__ = [
     "alert_sink",
+    "change_log_sink",
+    "latest_by_key",
     "notification_stream",
+    "read_alerts",
     "read_clean_stream_output",
-    "read_upserted",
+    "read_counts_log",
+    "read_totals_log",
     "stream_anomaly_alerts",
     "stream_city_week_totals",
     "stream_clean_notifications",
     "stream_unit_week_counts",
-    "upsert_by_key",
 ]

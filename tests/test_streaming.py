@@ -28,7 +28,7 @@ def test_counts_survive_restart_and_take_late_rows(spark):
     second.write.parquet(f"{landing}/e2")
     S.stream_unit_week_counts(spark, landing + "/*", munis, out, ckpt)
     S.stream_unit_week_counts(spark, landing + "/*", munis, out, ckpt)
-    got = sorted(S.read_upserted(spark, out, S.COUNTS_SCHEMA_DDL).collect())
+    got = sorted(S.read_counts_log(spark, out).collect())
     want = sorted(unit_week_counts(clean_notifications(first.unionByName(second), munis)).collect())
     assert got == want
 
