@@ -22,8 +22,11 @@ def test_flagship_plan_is_jvm_only_and_prunes_columns(spark, data_dir):
 
 def test_filters_reach_the_scan(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    plan = _plan(jobs.filter_valid_units(spark, root))
-    assert "PushedFilters: [IsNotNull(ID_UNIDADE)" in plan or "IsNotNull(ID_UNIDADE)" in plan
+    plan = _plan(jobs.approx_active_units(spark, root))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "ID_UNIDADE" in line]
+    assert pushed and "Or(IsNull(ID_UNIDADE),Not(In(ID_UNIDADE" in pushed[0]
+    schema = [line for line in plan.splitlines() if "ReadSchema" in line and "ID_UNIDADE" in line][0]
+    assert "ReadSchema: struct<SEM_NOT:int,ID_MUNICIP:bigint,ID_UNIDADE:double>" in schema
 
 
 def test_only_calendar_is_cross_joined(spark, data_dir):
