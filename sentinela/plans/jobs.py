@@ -24,7 +24,7 @@ from sentinela.functions.markers import (
 )
 from sentinela.functions.text import city_key as city_key_col
 from sentinela.functions.weeks import make_year_week as make_year_week_col, split_week, split_year, year_week_label
-from sentinela.operators import approx, clean as clean_ops, counts as count_ops, geo, panel as panel_ops, seasonal
+from sentinela.operators import approx, clean as clean_ops, counts as count_ops, delay, geo, panel as panel_ops, seasonal
 from sentinela.plans import build, channel, dashboard
 from sentinela.schema import MUNICIPALITY, PANEL_COLUMNS, UNIT, YEAR_WEEK
 from sentinela.session import work_dir
@@ -398,3 +398,10 @@ def approx_active_units(spark, root):
 
 def approx_heavy_units(spark, root):
     return approx.heavy_units(_valid(spark, root))
+
+
+# --- reporting delay ------------------------------------------------------------------------------
+
+def reporting_delay_profile(spark, root):
+    """Per municipality and notification week, distinct notifications and how many landed in time."""
+    return delay.reporting_delay_profile(_t(spark, root, "notifications"), _t(spark, root, "municipalities"))

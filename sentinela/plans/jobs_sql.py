@@ -403,3 +403,20 @@ SELECT ID_MUNICIP AS municipality_id, SEM_NOT AS year_week, CAST(count(DISTINCT
 FROM clean WHERE SEM_NOT IS NOT NULL AND ID_UNIDADE >= 1000000 GROUP BY 1, 2""")
 CITY_WEEK_TOTALS_SQL = _q("""
 SELECT municipality_id, year_week, CAST(sum(cases) AS BIGINT) AS cases FROM valid GROUP BY 1, 2""")
+
+REPORTING_DELAY_SQL = f"""
+WITH first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_EXPORT_COLS} ORDER BY RECEIVED_AT, EXTRACT_ID) AS rn
+    FROM notifications) WHERE rn = 1),
+rows AS (
+  SELECT ID_MUNICIP AS municipality_id, SEM_NOT AS year_week,
+         CAST(CAST(RECEIVED_AT AS DATE) - DT_NOTIFIC AS INTEGER) AS d
+  FROM first
+  WHERE ID_MUNICIP IN (SELECT municipality_id FROM municipalities)
+    AND ID_UNIDADE IS NOT NULL AND ID_UNIDADE NOT IN ({_DENIED}) AND SEM_NOT IS NOT NULL)
+SELECT municipality_id, year_week, count(*) AS notifications,
+       count(*) FILTER (WHERE d <= 7) AS landed_7d, count(*) FILTER (WHERE d <= 14) AS landed_14d,
+       count(*) FILTER (WHERE d <= 28) AS landed_28d, count(*) FILTER (WHERE d <= 56) AS landed_56d,
+       CAST(max(d) AS INTEGER) AS max_delay_days
+FROM rows GROUP BY 1, 2"""

@@ -65,6 +65,7 @@ JOB_SQL = {
     "extract_page_fields": S.PAGE_FIELDS_SQL,
     "registry_addresses_from_pages": S.PAGE_ADDRESSES_SQL,
     "approx_heavy_units": S.HEAVY_UNITS_SQL,
+    "reporting_delay_profile": S.REPORTING_DELAY_SQL,
 }
 
 ORDERED = {"order_panel"}
