@@ -9,7 +9,9 @@ pruning: only the chosen municipalities' files are listed and read.
 
 Before a write, rows are rebalanced on the municipality column: adaptive
 execution splits a municipality holding a large share of all rows into
-several files and packs small municipalities together.
+several files and packs small municipalities together.  Within a file rows
+are sorted by week (and unit), so Parquet row-group statistics let a week
+filter skip most of a large municipality's data.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ class Stage:
 
 
 STAGES = {
-    "clean": Stage("clean", CLEAN_SCHEMA, "ID_MUNICIP"),
+    "clean": Stage("clean", CLEAN_SCHEMA, "ID_MUNICIP", ("SEM_NOT", "ID_UNIDADE")),
     "counts": Stage("counts", COUNTS_SCHEMA, MUNICIPALITY, (UNIT, YEAR_WEEK)),
     "panel": Stage("panel", PANEL_SCHEMA, MUNICIPALITY, (UNIT, YEAR_WEEK)),
 }
