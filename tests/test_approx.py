@@ -14,7 +14,7 @@ def test_active_units_within_five_percent(spark, data_dir):
     assert joined.where(F.abs(F.col("active_units") - F.col("n")) > 0.05 * F.col("n")).count() == 0
 
 
-def test_heavy_units_contract(spark, data_dir):
+def test_heavy_units_bounds(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     valid = jobs.filter_valid_units(spark, root)
     n = valid.agg(F.sum("cases")).first()[0]

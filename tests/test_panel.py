@@ -1,3 +1,4 @@
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 import builders as B
@@ -90,3 +91,27 @@ def test_seasonal_mean_from_counts_equals_panel_mean(spark):
 
     _, _, _, valid, panel = _stages(spark, B.sample_rows() + B.edge_rows(), [521880, 520870])
     assert sorted(seasonal_mean_from_counts(valid).collect()) == sorted(seasonal_mean(panel).collect())
+
+
+_count_rows = st.lists(
+    st.tuples(st.sampled_from([111111, 222222]), st.integers(1000000, 1000004),
+              st.sampled_from([201250, 201301, 201453, 201702, 202053, 202104]), st.integers(1, 9)),
+    min_size=1, max_size=25, unique_by=lambda r: r[:3],
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(_count_rows, st.integers(1, 5))
+def test_complete_panel_properties(spark, rows, parts):
+    valid = spark.createDataFrame(rows, "municipality_id long, unit_id long, year_week int, cases long").repartition(parts)
+    full = complete_panel(valid).collect()
+    keys = [(r.municipality_id, r.unit_id, r.year_week) for r in full]
+    assert len(keys) == len(set(keys))
+    assert sum(r.cases for r in full) == sum(r[3] for r in rows)
+    for muni in {r[0] for r in rows}:
+        units = {r[1] for r in rows if r[0] == muni}
+        extra = {r[2] for r in rows if r[0] == muni and not 2013 <= r[2] // 100 <= 2020}
+        mine = [k for k in keys if k[0] == muni]
+        assert len(mine) == len(units) * (424 + len(extra))
+        alone = complete_panel(valid.where(f"municipality_id = {muni}")).collect()
+        assert sorted(alone) == sorted(r for r in full if r.municipality_id == muni)
