@@ -37,7 +37,11 @@ def build_stages(
     raw: DataFrame, municipalities: DataFrame, registry: DataFrame, geocodes: DataFrame, root: str,
     ids=None, years: tuple[int, int] = DEFAULT_YEARS,
 ) -> DataFrame:
-    """Build the missing stages for ``ids`` (default all); return (municipality_id, stage) written."""
+    """Build the missing stages for ``ids`` (default all).
+
+    The writes happen here; the returned (municipality_id, stage) table of
+    what was written is lazy and costs a stage listing only if it is used.
+    """
     spark = raw.sparkSession
     ids = _ids(ids)
     written = []
@@ -59,8 +63,7 @@ def build_city_results(
 
     Stages already stored for a municipality are kept as they are.
     """
-    written = build_stages(raw, municipalities, registry, geocodes, root, ids, years)
-    written.checkpoint(eager=True)
+    build_stages(raw, municipalities, registry, geocodes, root, ids, years)
     return read_stage(raw.sparkSession, root, "panel", _ids(ids))
 
 
