@@ -93,9 +93,43 @@ def read_stage(
     return df.select(*spec.schema.fieldNames())
 
 
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[int] | None:
+    """Values of ``column=<value>`` folders directly under ``path`` that hold a data file.
+
+    Uses the Hadoop file system of the path, so only directory metadata is
+    read (one entry per municipality), never the stored files.  Returns
+    None when the file system cannot be reached this way.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        prefix = f"{column}="
+        values = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                files = [f for f in fs.listStatus(status.getPath()) if not f.getPath().getName().startswith(("_", "."))]
+                if files:
+                    values.append(int(name[len(prefix):]))
+        return values
+    except Exception:
+        return None
+
+
 def stored_ids(spark: SparkSession, root: str, stage: str) -> DataFrame:
-    """Municipalities that have ``stage`` stored, as a one-column ``municipality_id`` table."""
+    """Municipalities that have ``stage`` stored, as a one-column ``municipality_id`` table.
+
+    A stored municipality is a committed partition folder; listing the
+    folders costs one metadata call per municipality.  If the file system
+    cannot be listed directly, the stage's partition column is read instead.
+    """
     spec = STAGES[stage]
+    values = _partition_values(spark, stage_path(root, stage), spec.partition)
+    if values is not None:
+        return spark.createDataFrame([(v,) for v in sorted(values)], f"{MUNICIPALITY} long")
     return read_stage(spark, root, stage).select(F.col(spec.partition).cast("long").alias(MUNICIPALITY)).distinct()
 
 
