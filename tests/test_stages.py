@@ -100,3 +100,19 @@ def test_incremental_merge_equals_rebuild(spark):
     got = build.merge_extracts(spark, root, raw.where("EXTRACT_ID >= 2"), munis)
     want = build.unit_week_counts(build.clean_notifications(raw, munis))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_dashboard_city_alone_equals_city_among_others(spark):
+    from sentinela.plans.dashboard import load_city_dashboard
+
+    root = work_dir(spark, "test-dashboard")
+    raw = B.notifications(spark, B.edge_rows() + B.sample_rows())
+    munis = B.municipalities(spark, [521880, 520870])
+    registry = spark.createDataFrame([], HEALTH_UNITS_SCHEMA)
+    geocodes = spark.createDataFrame([], GEOCODES_SCHEMA)
+    build.build_city_results(raw, munis, registry, geocodes, root)
+    both = load_city_dashboard(spark, root, munis, geocodes)
+    alone = load_city_dashboard(spark, root, munis, geocodes, ids=[520870])
+    assert sorted(alone.map.collect()) == sorted(both.map.where("municipality_id = 520870").collect())
+    assert sorted(alone.channel.collect()) == sorted(both.channel.where("municipality_id = 520870").collect())
+    assert alone.map.count() == 424
