@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,43 +34,36 @@ def grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language, each centred on its mean over the languages."""
+    """Rows of ``logs`` hold log frequencies by language, centred on their mean; words and grams say which row."""
 
     langs: list[str]
-    terms: dict[str, np.ndarray]
-    memory: dict[str, int] = field(default_factory=dict)
-    rows: list[np.ndarray] = field(default_factory=list)
+    words: dict[str, int]
+    grams: dict[str, int]
+    logs: np.ndarray
 
-    MOST = 400_000
     #: Words beyond this many add no more certainty to a score.
     SURE = 20
 
-    def word(self, word: str) -> np.ndarray:
-        """What ``word`` says for each language.  Known words stand under '=' before them."""
-        found = self.terms.get("=" + word)
-        for size in range(LONGEST, 0, -1):
-            if found is None:
-                known = [self.terms[g] for g in grams(word, size) if g in self.terms]
-                found = np.mean(known, axis=0) if known else None
-        return np.zeros(len(self.langs)) if found is None else found
-
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of ``text`` and its probability; ('und', 0) without a letter."""
-        words = LETTERS.findall((text or "").lower())
-        if not words or not self.langs:
+        counts = Counter(LETTERS.findall((text or "").lower()))
+        if not counts or not self.langs:
             return UNKNOWN, 0.0
-        new = set(words).difference(self.memory)
-        if new:
-            if len(self.memory) + len(new) > self.MOST:
-                self.memory, self.rows, new = {}, [], set(words)
-            for word in new:
-                self.memory[word] = len(self.rows)
-                self.rows.append(self.word(word))
-        counts = Counter(map(self.memory.__getitem__, words))
-        total = np.zeros(len(self.langs))
-        for row, count in counts.items():
-            total += count * self.rows[row]
-        total *= min(1.0, self.SURE / len(words))
+        rows, shares = [], []
+        for word, count in counts.items():
+            row = self.words.get(word)
+            if row is not None:
+                rows.append(row)
+                shares.append(count)
+                continue
+            for size in range(LONGEST, 0, -1):
+                known = [self.grams[g] for g in grams(word, size) if g in self.grams]
+                if known:
+                    rows += known
+                    shares += [count / len(known)] * len(known)
+                    break
+        total = np.array(shares) @ self.logs[rows] if rows else np.zeros(len(self.langs))
+        total *= min(1.0, self.SURE / counts.total())
         chance = np.exp(total - total.max())
         return self.langs[int(chance.argmax())], float(chance.max() / chance.sum())
 
@@ -116,20 +109,20 @@ def learn_languages(docs: DataFrame, most_terms: int = 100_000) -> LanguageModel
     known = count(taught.mapInArrow(words, kind)).checkpoint()
     pieces = count(known.mapInArrow(parts, kind)).checkpoint()
 
-    terms: dict[str, np.ndarray] = {}
+    found, logs = [], []
     sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     langs = sorted(sizes)
-    for mark, rows in (("=", known), ("", pieces)):
-        if not langs:
-            break
+    if not langs:
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
+    for rows in (known, pieces):
         share = F.col("n") / F.create_map(*(F.lit(x) for item in sizes.items() for x in item))[F.col("lang")]
         wide = rows.groupBy("term").agg(F.max(share).alias("share"), *(F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, x in enumerate(langs)))
         best = wide.orderBy(F.desc("share"), "term").limit(most_terms).drop("share").toArrow()
         counts = np.column_stack([c.to_numpy() for c in best.columns[1:]]).astype(float)
-        logs = np.log((counts + 0.5) / (np.array([sizes[x] for x in langs]) + 1.0))
-        logs -= logs.mean(axis=1, keepdims=True)
-        terms.update(zip((mark + t for t in best.column(0).to_pylist()), logs))
-    return LanguageModel(langs, terms)
+        found.append({term: i + sum(map(len, logs)) for i, term in enumerate(best.column(0).to_pylist())})
+        logs.append(np.log((counts + 0.5) / (np.array([sizes[x] for x in langs]) + 1.0)))
+    table = np.concatenate(logs)
+    return LanguageModel(langs, *found, table - table.mean(axis=1, keepdims=True))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
