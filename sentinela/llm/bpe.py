@@ -44,7 +44,7 @@ class WordEncoder:
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
     PROBES = ("Éa tion,", "It's  3x\tnaïve.\n(Straße)", "b́ A<|endoftext|>b ** ?!")
 
-    def __init__(self, json: str, most_words: int = 900_000):
+    def __init__(self, json: str, most_words: int = 500_000):
         self.library = Tokenizer.from_str(json)
         self.library.no_truncation()
         self.library.no_padding()
@@ -118,7 +118,7 @@ class ChunkEncoder:
     GEAR = np.random.default_rng(7).integers(0, 2**32, 256, np.uint32)
     EVERY = 1024
 
-    def __init__(self, words: WordEncoder, most_bytes: int = 96_000_000):
+    def __init__(self, words: WordEncoder, most_bytes: int = 48_000_000):
         self.encoder = words
         self.most = most_bytes
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
