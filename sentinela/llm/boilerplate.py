@@ -57,7 +57,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "sourc
     lines = lines.checkpoint()
     shared = spread_lines(lines.select("line", "site"), min_sites).checkpoint()
     seen = lines.join(shared, "line").select("line", F.struct("key", "at").alias("place")).checkpoint()
-    first = seen.groupBy("line").agg(F.min("place").alias("first"))
+    first = seen.groupBy("line").agg(F.min("place").alias("first")).checkpoint()  # so the join below can split a very common line
     gone = seen.join(first, "line").where("place <> first").groupBy("place.key").agg(F.collect_set("place.at").alias("gone"))
 
     kept = docs.select(key.alias("key"), F.struct("*").alias("row")).join(
