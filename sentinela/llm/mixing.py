@@ -116,7 +116,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 def plan_mix(
     docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0,
-    block_docs: int = 1024, shard_blocks: int = 32, seed: int = 0,
+    block_docs: int = 512, shard_blocks: int = 16, seed: int = 0,
 ) -> DataFrame:
     """How often, and into which shards, the mix takes every document.
 
