@@ -65,8 +65,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, site: str = "sourc
     flags = F.map_from_arrays("gone", F.array_repeat(F.lit(True), F.size("gone")))
     clean = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(
         F.filter(F.split("text", "\n"), lambda x, i: F.element_at(flags, i).isNull()), "\n"))
-    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    return kept.select(
-        *others, clean.alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
+    made = F.struct(
+        clean.alias("text"), F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
         F.coalesce(F.array_size("gone"), F.lit(0)).alias("n_removed"))
+    others = [f"row.`{c}`" for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    return kept.select("row", made.alias("made")).select(*others, "made.*")
