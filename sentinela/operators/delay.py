@@ -34,7 +34,7 @@ def reporting_delay_profile(
     rows = drop_denied_units(keep_known_municipalities(first, municipalities)).where(
         F.col("ID_UNIDADE").isNotNull() & F.col("SEM_NOT").isNotNull()
     )
-    delay = F.datediff(F.to_date(F.col("RECEIVED_AT")), F.col("DT_NOTIFIC"))
+    delay = F.datediff(F.to_date(F.to_utc_timestamp("RECEIVED_AT", F.current_timezone())), F.col("DT_NOTIFIC"))
     rows = rows.select(F.col("ID_MUNICIP").alias(MUNICIPALITY), F.col("SEM_NOT").alias(YEAR_WEEK), delay.alias("d"))
     landed = [F.count(F.when(F.col("d") <= h, 1)).alias(f"landed_{h}d") for h in horizons]
     return rows.groupBy(MUNICIPALITY, YEAR_WEEK).agg(

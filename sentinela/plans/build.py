@@ -7,17 +7,21 @@ each stage is written only for municipalities that do not have it yet.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from sentinela.operators.clean import clean_notifications, with_rejection_reason
 from sentinela.operators.counts import filter_valid_units, unit_week_counts
 from sentinela.operators.geo import geocode_units, lookup_unit_address
 from sentinela.operators.panel import DEFAULT_YEARS, panel_units, unit_week_panel
-from sentinela.schema import MUNICIPALITY, NOTIFICATION_COLUMNS, UNIT, YEAR_WEEK
-from sentinela.sources.stages import materialize_missing, read_stage, write_stage
+from sentinela.schema import COUNTS_SCHEMA, MUNICIPALITY, NOTIFICATION_COLUMNS, TABLE_SCHEMAS, UNIT, YEAR_WEEK
+from sentinela.sources.stages import materialize_missing, read_stage, stage_path, write_stage
 from sentinela.functions.codes import normalize_municipality_ids
 
 STAGE_ORDER = ("clean", "counts", "panel")
@@ -83,88 +87,63 @@ def resume_city_build(
 def quarantine_and_clean(raw: DataFrame, municipalities: DataFrame, root: str) -> DataFrame:
     """Split raw notifications into quarantined rows (with reason) and the clean stage.
 
-    One pass tags every row; rejected rows go to ``<root>/quarantine``
-    partitioned by reason, accepted rows are cleaned into the clean stage.
-    Returns the quarantined rows as stored.
+    Rejected rows go to a new folder under ``<root>/quarantine``, partitioned
+    by reason; accepted rows are cleaned into the clean stage.  Returns the
+    rows this run quarantined, none if all were accepted.
     """
     spark = raw.sparkSession
     tagged = with_rejection_reason(raw, municipalities)
     rejected = tagged.where(F.col("reason").isNotNull())
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(f"{root.rstrip('/')}/quarantine"))
+    path = f"{root.rstrip('/')}/quarantine/{uuid.uuid4().hex}"
+    rejected.write.partitionBy("reason").parquet(path)
     accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     write_stage(clean_notifications(accepted), root, "clean")
-    stored = spark.read.parquet(f"{root.rstrip('/')}/quarantine")
+    stored = spark.read.schema(T.StructType([*TABLE_SCHEMAS["notifications"], T.StructField("reason", T.StringType())])).parquet(path)
     return stored.select(*NOTIFICATION_COLUMNS, "reason")
 
 
 # --- incremental merge of new extracts into the counts stage -----------------
 
-MERGED_COL = "merged_extract"
-
-
-def _delta_counts(new_rows: DataFrame, municipalities: DataFrame) -> DataFrame:
-    clean = clean_notifications(new_rows, municipalities)
-    return unit_week_counts(clean)
+MERGED = "merged_extracts"
 
 
 def merge_extracts(
-    spark: SparkSession, root: str, new_rows: DataFrame, municipalities: DataFrame
+    spark: SparkSession, root: str, new_rows: DataFrame, municipalities: DataFrame, built_upto: int = 0
 ) -> DataFrame:
-    """Upsert the counts of newly landed extracts into ``<root>/counts_incremental``.
-
-    The stored table is partitioned by municipality and every partition
-    carries ``merged_extract``, the largest extract id merged into it.
-    Extracts are merged in id order, so rows of a municipality whose
-    extract id is at or below that mark were merged before and are skipped:
-    re-merging an extract changes nothing, and a partition rewritten by an
-    interrupted merge is self-consistent.  Only municipalities with new rows
-    are rewritten (dynamic partition overwrite); the others stay untouched.
-    Merged extract ids are also appended to ``<root>/merged_extracts``.
+    """Add the counts of newly landed extracts to the counts stage under ``root``.
+
+    The ids of merged extracts are stored with each municipality's counts (on
+    its first row, as ``merged_extracts``), so both change in one commit.
+    An extract a municipality already has is skipped; extracts may come in any
+    order.  ``built_upto`` is the last extract in a stage that was built from
+    raw notifications, for municipalities nothing was merged into yet.  Only
+    municipalities with new rows are rewritten.  Returns the stored counts.
     """
-    path = f"{root.rstrip('/')}/counts_incremental"
-    stored = _read_incremental(spark, path)
-    marks = stored.select(MUNICIPALITY, MERGED_COL).distinct()
-    fresh = new_rows.join(
-        marks.select(F.col(MUNICIPALITY).alias("ID_MUNICIP"), MERGED_COL), "ID_MUNICIP", "left"
-    ).where(F.col(MERGED_COL).isNull() | (F.col("EXTRACT_ID") > F.col(MERGED_COL))).drop(MERGED_COL)
-    fresh = fresh.checkpoint(eager=True)
-    delta = _delta_counts(fresh, municipalities)
-    new_marks = fresh.groupBy(F.col("ID_MUNICIP").alias(MUNICIPALITY)).agg(
-        F.max("EXTRACT_ID").alias("_new_mark")
-    )
-    touched = stored.join(new_marks.select(MUNICIPALITY), MUNICIPALITY, "left_semi")
+    path = stage_path(root, "counts")
     key = [MUNICIPALITY, UNIT, YEAR_WEEK]
+    try:
+        stored = spark.read.schema(T.StructType([*COUNTS_SCHEMA, T.StructField(MERGED, T.ArrayType(T.LongType()))])).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], f"{MUNICIPALITY} long, {UNIT} long, {YEAR_WEEK} int, cases long, {MERGED} array<long>")
+    known = stored.groupBy(F.col(MUNICIPALITY).cast("long").alias("ID_MUNICIP")).agg(
+        F.coalesce(F.max(MERGED), F.sequence(F.lit(1), F.lit(built_upto)).cast("array<long>") if built_upto else F.array().cast("array<long>")).alias(MERGED)
+    ).checkpoint(eager=True)
+    fresh = new_rows.join(known, "ID_MUNICIP", "left").where(
+        F.col(MERGED).isNull() | ~F.array_contains(MERGED, F.col("EXTRACT_ID")))
+    delta = unit_week_counts(clean_notifications(fresh.drop(MERGED), municipalities)).select(*key, "cases").checkpoint(eager=True)
+    merged_now = fresh.groupBy(F.col("ID_MUNICIP").alias(MUNICIPALITY)).agg(
+        F.array_sort(F.array_union(F.coalesce(F.first(MERGED), F.array().cast("array<long>")), F.collect_set("EXTRACT_ID"))).alias(MERGED))
+    touched = stored.join(delta.select(MUNICIPALITY).distinct(), MUNICIPALITY, "left_semi")
+    first = F.row_number().over(Window.partitionBy(MUNICIPALITY).orderBy(UNIT, YEAR_WEEK)) == 1
     merged = (
-        touched.select(*key, "cases").unionByName(delta.select(*key, "cases"))
-        .groupBy(*key).agg(F.sum("cases").cast("long").alias("cases"))
-    )
-    old_marks = marks.withColumnRenamed(MERGED_COL, "_old_mark")
-    merged = merged.join(new_marks, MUNICIPALITY).join(old_marks, MUNICIPALITY, "left").select(
-        *key, "cases", F.greatest(F.col("_new_mark"), F.coalesce(F.col("_old_mark"), F.col("_new_mark"))).alias(MERGED_COL)
+        touched.select(*key, "cases").unionByName(delta).groupBy(*key).agg(F.sum("cases").cast("long").alias("cases"))
+        .join(merged_now, MUNICIPALITY, "left").withColumn(MERGED, F.when(first, F.col(MERGED))).checkpoint(eager=True)
     )
-    merged = merged.checkpoint(eager=True)
     (merged.hint("rebalance", MUNICIPALITY).sortWithinPartitions(MUNICIPALITY, UNIT, YEAR_WEEK)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MUNICIPALITY).parquet(path))
-    fresh.select("EXTRACT_ID").distinct().write.mode("append").parquet(f"{root.rstrip('/')}/merged_extracts")
-    return read_incremental_counts(spark, root)
-
-
-def _read_incremental(spark: SparkSession, path: str) -> DataFrame:
-    schema = "municipality_id long, unit_id long, year_week int, cases long, merged_extract long"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def read_incremental_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The incrementally maintained counts, in the counts stage's columns."""
-    stored = _read_incremental(spark, f"{root.rstrip('/')}/counts_incremental")
-    return stored.select(MUNICIPALITY, UNIT, YEAR_WEEK, "cases")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MUNICIPALITY).parquet(path))
+    return read_stage(spark, root, "counts")
 
 
 __all__ = [
@@ -174,7 +153,6 @@ __all__ = [
     "build_stages",
     "merge_extracts",
     "quarantine_and_clean",
-    "read_incremental_counts",
     "resume_city_build",
     "unit_points",
 ]

@@ -28,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sentinela-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (single-machine sessions only)", local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -55,7 +55,9 @@ def read_clean_stream_output(spark: SparkSession, out: str) -> DataFrame:
     """The rows a clean stream has committed to ``out``."""
     try:
         df = spark.read.schema(CLEAN_SCHEMA).parquet(out)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], CLEAN_SCHEMA)
     return df.select(*CLEAN_SCHEMA.fieldNames())
 
@@ -63,7 +65,9 @@ def read_clean_stream_output(spark: SparkSession, out: str) -> DataFrame:
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -145,13 +149,14 @@ def alert_sink(path: str, band: DataFrame) -> Callable[[DataFrame, int], None]:
 
     ``band`` holds ``fence_lo`` and ``fence_hi`` per (municipality, week) and
     is small (about 53 rows per municipality), joined to each batch of
-    changed totals.  Like ``change_log_sink`` it writes one idempotent
+    changed totals.  A municipality-week without history has a band of zero, so
+    any case there is reported.  Like ``change_log_sink`` it writes one idempotent
     folder per batch.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("week", split_week(F.col(YEAR_WEEK))).join(
-            band.select(MUNICIPALITY, "week", "fence_lo", "fence_hi"), [MUNICIPALITY, "week"]
-        )
+            band.select(MUNICIPALITY, "week", "fence_lo", "fence_hi"), [MUNICIPALITY, "week"], "left"
+        ).fillna(0.0, ["fence_lo", "fence_hi"])
         high = rows.where(F.col("cases") > F.col("fence_hi")).select(
             MUNICIPALITY, YEAR_WEEK, "week", F.col("cases").cast("long"), "fence_lo", "fence_hi",
             F.lit("high").alias("label"),

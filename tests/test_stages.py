@@ -102,6 +102,30 @@ def test_incremental_merge_equals_rebuild(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_merge_takes_extracts_in_any_order_into_a_built_stage(spark):
+    root = work_dir(spark, "test-merge-order")
+    rows = []
+    for extract in (1, 3, 2, 4):
+        for city in (521880, 520870)[: 1 + extract % 2]:
+            r = B.case(city, 2000000.0, 201401)
+            r["EXTRACT_ID"], r["RECEIVED_AT"] = extract, dt.datetime(2021, 1, extract)
+            rows += [r, dict(r)]
+    raw, munis = B.notifications(spark, rows), B.municipalities(spark, [521880, 520870])
+    stages.write_stage(build.unit_week_counts(build.clean_notifications(raw.where("EXTRACT_ID = 1"), munis)), root, "counts")
+    for extract in (1, 3, 2, 3, 4, 2):
+        build.merge_extracts(spark, root, raw.where(f"EXTRACT_ID = {extract}"), munis, built_upto=1)
+    got = {r.municipality_id: r.cases for r in stages.read_stage(spark, root, "counts").collect()}
+    assert got == {521880: 8, 520870: 4}
+
+
+def test_quarantine_without_rejected_rows_is_empty(spark):
+    root = work_dir(spark, "test-quarantine")
+    munis = B.municipalities(spark, [521880])
+    good, bad = B.case(521880, 2000000.0, 201401), B.case(521880, None, 201401)
+    assert build.quarantine_and_clean(B.notifications(spark, [good, bad]), munis, root).count() == 1
+    assert build.quarantine_and_clean(B.notifications(spark, [good]), munis, root).count() == 0
+
+
 def test_dashboard_city_alone_equals_city_among_others(spark):
     from sentinela.plans.dashboard import load_city_dashboard
 
