@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from sentinela.schema import MIN_UNIT_ID, MUNICIPALITY, UNIT, YEAR_WEEK
 
 
-def approx_active_units(clean: DataFrame, min_id: int = MIN_UNIT_ID, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct valid units notifying per municipality and week (HyperLogLog++).
+def approx_active_units(clean: DataFrame, min_id: int = MIN_UNIT_ID) -> DataFrame:
+    """Distinct valid units notifying per municipality and week.
 
-    Each task keeps one small sketch per group and only sketches are
-    shuffled.  With ``rsd=0.01`` the relative error stays well inside 5%.
+    The count is exact: a municipality has few units a week, so the distinct
+    keys are smaller than sketches of them and combine before the shuffle.
     """
     rows = clean.where(F.col("SEM_NOT").isNotNull() & (F.col("ID_UNIDADE") >= min_id))
-    return rows.groupBy(F.col("ID_MUNICIP").alias(MUNICIPALITY), F.col("SEM_NOT").alias(YEAR_WEEK)).agg(
-        F.approx_count_distinct("ID_UNIDADE", rsd).cast("double").alias("active_units")
-    )
+    units = rows.select(F.col("ID_MUNICIP").alias(MUNICIPALITY), F.col("SEM_NOT").alias(YEAR_WEEK), "ID_UNIDADE").distinct()
+    return units.groupBy(MUNICIPALITY, YEAR_WEEK).agg(F.count(F.lit(1)).cast("double").alias("active_units"))
 
 
 def heavy_units(valid: DataFrame, share: float = 0.005) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentinela.functions.codes import (
     cast_unit_id,
@@ -114,11 +115,15 @@ def dedupe_resent_notifications(raw: DataFrame) -> DataFrame:
     group key is the whole record, so a hot municipality spreads over many
     groups; partial aggregation merges in-extract copies before the shuffle.
     """
-    first = F.min(F.struct("RECEIVED_AT", "EXTRACT_ID")).alias("_first")
-    return raw.groupBy(*EXPORT_COLUMNS).agg(first).select(
+    # Both landing columns in one number, arrival time first: its minimum can be
+    # kept in a hash aggregation, where a struct would need the rows sorted.
+    wide, room = T.DecimalType(38, 0), F.lit(10 ** 18).cast(T.DecimalType(19, 0))
+    landed = (F.unix_micros("RECEIVED_AT").cast(T.DecimalType(18, 0)) * room).cast(wide) + F.col("EXTRACT_ID")
+    first = raw.groupBy(*EXPORT_COLUMNS).agg(F.min(landed.cast(wide)).alias("_first"))
+    return first.select(
         *EXPORT_COLUMNS,
-        F.col("_first.EXTRACT_ID").alias("EXTRACT_ID"),
-        F.col("_first.RECEIVED_AT").alias("RECEIVED_AT"),
+        (F.col("_first") % room).cast("long").alias("EXTRACT_ID"),
+        F.timestamp_micros(F.expr("_first div 1000000000000000000BD")).alias("RECEIVED_AT"),
     )
 
 

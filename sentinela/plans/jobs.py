@@ -70,6 +70,12 @@ def _panel(spark, root):
     return panel_ops.unit_week_panel(valid, _points(spark, root, valid))
 
 
+def _panel_and_means(spark, root):
+    """The panel and its seasonal means, both from one count of the notifications."""
+    valid = _valid(spark, root)
+    return panel_ops.unit_week_panel(valid, _points(spark, root, valid)), seasonal.seasonal_mean_from_counts(valid)
+
+
 def _totals(spark, root):
     return seasonal.weekly_totals_from_counts(_valid(spark, root))
 
@@ -262,7 +268,7 @@ def floor_cases(spark, root):
 
 
 def classify_vs_mean(spark, root):
-    rows = seasonal.attach_seasonal_mean(_panel(spark, root), _means(spark, root))
+    rows = seasonal.attach_seasonal_mean(*_panel_and_means(spark, root))
     return rows.select(MUNICIPALITY, UNIT, YEAR_WEEK, "cases", "seasonal_mean",
                        classify_vs_mean_col(F.col("cases"), F.col("seasonal_mean")).alias("level"))
 
@@ -270,7 +276,7 @@ def classify_vs_mean(spark, root):
 # --- seasonal statistics -----------------------------------------------------------
 
 def weekly_totals(spark, root):
-    return seasonal.weekly_totals(_panel(spark, root))
+    return _totals(spark, root)
 
 
 def seasonal_mean(spark, root):
@@ -278,7 +284,7 @@ def seasonal_mean(spark, root):
 
 
 def attach_seasonal_mean(spark, root):
-    rows = seasonal.attach_seasonal_mean(_panel(spark, root), _means(spark, root))
+    rows = seasonal.attach_seasonal_mean(*_panel_and_means(spark, root))
     return rows.select(*PANEL_COLUMNS, "seasonal_mean")
 
 
@@ -353,7 +359,8 @@ def map_snapshot(spark, root):
     """Every unit of the default snapshot week on the map."""
     year, week = DEFAULT_SNAPSHOT
     centers = geo.city_center(_t(spark, root, "municipalities"), _t(spark, root, "geocodes"))
-    return dashboard.map_snapshot(_panel(spark, root), year, week, centers, _means(spark, root))
+    panel, means = _panel_and_means(spark, root)
+    return dashboard.map_snapshot(panel, year, week, centers, means)
 
 
 def marker_scale(spark, root):
@@ -361,7 +368,7 @@ def marker_scale(spark, root):
 
 
 def classified_panel(spark, root):
-    return dashboard.classified_panel(_panel(spark, root), _means(spark, root))
+    return dashboard.classified_panel(*_panel_and_means(spark, root))
 
 
 def unit_hotspots_top_k(spark, root):

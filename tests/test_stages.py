@@ -140,3 +140,16 @@ def test_dashboard_city_alone_equals_city_among_others(spark):
     assert sorted(alone.map.collect()) == sorted(both.map.where("municipality_id = 520870").collect())
     assert sorted(alone.channel.collect()) == sorted(both.channel.where("municipality_id = 520870").collect())
     assert alone.map.count() == 424
+
+
+def test_first_arrival_wins_without_sorting(spark):
+    from sentinela.operators.clean import dedupe_resent_notifications
+
+    rows = []
+    for extract, day in ((5, 3), (7, 2), (6, 2), (9, 4)):
+        r = B.case(521880, None, 201401)
+        r["EXTRACT_ID"], r["RECEIVED_AT"] = extract, dt.datetime(2021, 1, day, 1, 2, 3, 4)
+        rows.append(r)
+    found = dedupe_resent_notifications(B.notifications(spark, rows))
+    assert [(r.EXTRACT_ID, r.RECEIVED_AT) for r in found.collect()] == [(6, dt.datetime(2021, 1, 2, 1, 2, 3, 4))]
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
