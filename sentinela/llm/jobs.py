@@ -56,7 +56,7 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without the lines that ten or more sources share, or two if the line is long."""
     return boilerplate.remove_shared_lines(table(spark, root, "documents")).select("doc_id", "text", "n_lines", "n_removed")
 
 

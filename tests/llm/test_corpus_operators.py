@@ -80,6 +80,14 @@ def test_shared_lines_go_but_for_the_first(spark, odd_docs, work):
     assert {r.doc_id: r.text for r in clean}[7] == ""
 
 
+def test_long_lines_go_from_two_sources_on(spark, work):
+    passage = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
+    shared, short, local = passage("a", 50), passage("b", 49), passage("c", 60)
+    rows = [(1, f"{shared}\n{short}\none", "x"), (2, f"two\n {shared} \n{short}", "y"), (3, f"{local}\nthree", "x"), (4, f"{local}\nfour", "x"), (5, shared, None)]
+    found = {r.doc_id: r.text for r in boilerplate.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {1: rows[0][1], 2: f"two\n{short}", 3: rows[2][1], 4: rows[3][1], 5: ""}
+
+
 def test_line_spread_near_the_threshold_is_exact(spark, work):
     rows = [(line, f"site{s}") for line in range(90, 111) for s in range(line)]
     found = boilerplate.spread_lines(spark.createDataFrame(rows, "line long, site string"), 100)
