@@ -2,19 +2,21 @@
 
 Each source gets a target number of words.  Its documents are dealt into blocks
 by a hash, the blocks are put in a random but repeatable order, and the source
-gives whole passes over its blocks plus the first blocks of one more pass.  The
-blocks that all sources give are then spread over output shards: a splitting
-tree halves the shards again and again and draws from the multivariate
-hypergeometric distribution how many blocks of each source go left, so each
-shard's composition is that of a random draw without replacement while every
-source's blocks are used exactly as often as planned.  Shards take their blocks
-from each source's order in turn and put their own documents in random order, so
-no global shuffle of rows is needed.
+gives whole passes over its blocks plus the first blocks of one more pass,
+filled up with single documents of the blocks that follow.  The blocks that all
+sources give are then spread over output shards: a splitting tree halves the
+shards again and again and draws from the multivariate hypergeometric
+distribution how many blocks of each source go left, so each shard's composition
+is that of a random draw without replacement while every source's blocks are
+used exactly as often as planned.  Shards take their blocks from each source's
+order in turn and put their own documents in random order, so no global shuffle
+of rows is needed.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +116,38 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         "shard", F.col("x.sources").alias("source"), F.col("x.blocks").alias("blocks"))
 
 
+def fill_up(units: DataFrame, state: DataFrame) -> DataFrame:
+    """The documents that fill the words still ``left`` to each source, as source, block and ``id`` (doc_id).
+
+    ``units`` has source, block, turn (which orders the blocks), doc_id and words;
+    ``state`` has the source as ``of``, ``left`` and ``past``, the turn after which
+    to start (null for the first).  Blocks are tried in turn, and in each the
+    documents from the longest down while they still fit.
+
+    Each round goes on to the first block that has more than fits.  What that
+    block leaves open is less than half of what was open before, so rounds are few.
+    """
+    turns = Window.partitionBy("source").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    fits = lambda s, x: F.when(x["words"] <= s["left"], F.struct(
+        (s["left"] - x["words"]).alias("left"), F.array_append(s["ids"], x["id"]).alias("ids"))).otherwise(s)
+    ids = F.array().cast("array<struct<doc_id:bigint>>")
+    found = []
+    while not found or not state.isEmpty():
+        open_ = units.join(broadcast_if_small(state), F.col("source").eqNullSafe(F.col("of")) & (F.col("past").isNull() | (F.col("turn") > F.col("past")))).where(
+            (F.col("words") > 0) & (F.col("words") <= F.col("left")))
+        blocks = open_.groupBy("source", "block", "turn").agg(F.sum("words").alias("all"), F.first("left").alias("left"))
+        blocks = blocks.withColumn("left", F.col("left") - F.coalesce(F.sum("all").over(turns), F.lit(0))).where("left > 0").select(
+            F.col("source").alias("from"), F.col("block").alias("in"), "all", F.col("left").alias("room"))
+        taken = (
+            open_.join(blocks, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("in")))
+            .groupBy("source", "block", "turn", "all", "room").agg(F.sort_array(F.collect_list(F.struct("words", F.struct("doc_id").alias("id"))), asc=False).alias("docs"))
+            .withColumn("taken", F.aggregate("docs", F.struct(F.col("room").alias("left"), ids.alias("ids")), fits)).drop("docs").checkpoint()
+        )
+        found.append(taken.select("source", "block", F.explode("taken.ids").alias("id")))
+        state = taken.where("all > room and taken.left > 0").select(F.col("source").alias("of"), "taken.left", F.col("turn").alias("past"))
+    return reduce(DataFrame.unionByName, found).select("source", "block", "id.doc_id")
+
+
 def plan_mix(
     docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0,
     block_docs: int = 512, shard_blocks: int = 16, seed: int = 0,
@@ -122,9 +156,9 @@ def plan_mix(
 
     One row per row of ``docs``: doc_id, source, size (words; 0 for null text),
     source_size, target (both of its source) and ``shards``, the output shard of
-    each copy taken (empty if none).  A source's words come within one short
-    document of its target: the pass that would overshoot stops inside a block,
-    whose documents are tried from the longest down while they still fit.  Rows
+    each copy taken (empty if none).  The pass that would take a source over
+    its target stops at a block, and from there on single documents are taken, in
+    each block from the longest down, until none that is left still fits.  Rows
     that repeat doc_id and source are taken together.  Empty texts weigh nothing
     and go wherever their block goes.  The plan depends on the rows and ``seed``
     only, so reruns agree.
@@ -141,15 +175,19 @@ def plan_mix(
     sources = broadcast_if_small(sources)
 
     same = F.col("source").eqNullSafe(F.col("of"))
-    units = units.join(sources, same).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("parts"))).drop("of").checkpoint()
-    blocks = units.groupBy("source", "block").agg(F.sum("words").alias("words"), F.first("passes").alias("passes"), F.first("rest").alias("rest"))
-    turn = by_source.orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("left", F.col("rest") - F.coalesce(F.sum("words").over(turn), F.lit(0))).withColumn(
-        "more", F.when((F.col("left") > 0) & (F.col("left") < F.col("words")), "some").when(F.col("left") > 0, "all").otherwise("none")).checkpoint()
-
-    given = F.col("passes") + F.when(F.col("more") == "none", 0).otherwise(1)
-    copies = blocks.where(given > 0).select("source", "block", "more", given.alias("given"), F.explode(F.sequence(F.lit(1).cast("long"), given)).alias("copy")).select(
-        "source", "block", "copy", ((F.col("more") == "some") & (F.col("copy") == F.col("given"))).alias("part"))
+    units = units.join(sources, same).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("parts"))).drop("of")
+    units = units.withColumn("turn", F.struct(F.xxhash64(F.lit(seed + 1), "block").alias("hash"), "block")).checkpoint()
+    blocks = units.groupBy("source", "block", "turn").agg(F.sum("words").alias("words"), F.first("passes").alias("passes"), F.first("rest").alias("rest"))
+    before = F.coalesce(F.sum("words").over(by_source.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.withColumn("left", F.col("rest") - before).withColumn("again", (F.col("left") > 0) & (F.col("left") >= F.col("words"))).checkpoint()
+    state = blocks.groupBy(F.col("source").alias("of")).agg(
+        (F.first("rest") - F.coalesce(F.sum(F.when(F.col("again"), F.col("words"))), F.lit(0))).alias("left"),
+        F.max(F.when(F.col("again"), F.col("turn"))).alias("past")).where("left > 0").checkpoint()
+    picked = fill_up(units.select("source", "block", "turn", "doc_id", "words"), state).checkpoint()
+
+    given = F.col("passes") + F.col("again").cast("long")
+    copies = blocks.where(given > 0).select("source", "block", F.explode(F.sequence(F.lit(1).cast("long"), given)).alias("copy"), F.lit(False).alias("part")).unionByName(
+        picked.select("source", "block").distinct().select("source", "block", F.lit(0).cast("long").alias("copy"), F.lit(True).alias("part")))
     taken = copies.groupBy("source").agg(F.count("*").alias("blocks")).checkpoint()
     total = taken.agg(F.sum("blocks")).first()[0] or 0
     quotas = split_quotas(taken, max(1, math.ceil(total / shard_blocks)), seed)
@@ -162,17 +200,10 @@ def plan_mix(
         F.array_sort(F.collect_list(F.when(~F.col("part"), F.col("shard")))).alias("whole"), F.max(F.when(F.col("part"), F.col("shard"))).alias("partial")
     ).select(F.col("source").alias("of"), F.col("block").alias("in"), "whole", "partial")
 
-    fits = lambda s, x: F.when((x["words"] > 0) & (x["words"] <= s["left"]), F.struct(
-        (s["left"] - x["words"]).alias("left"), F.array_append(s["ids"], x["id"]).alias("ids"))).otherwise(s)
-    picked = (
-        units.join(blocks.where("more = 'some'").select(F.col("source").alias("of"), F.col("block").alias("in"), "left"), same & (F.col("block") == F.col("in")))
-        .groupBy("source", "block").agg(F.first("left").alias("left"), F.sort_array(F.collect_list(F.struct("words", F.struct("doc_id").alias("id"))), asc=False).alias("docs"))
-        .select("source", F.explode(F.aggregate("docs", F.struct("left", F.array().cast("array<struct<doc_id:bigint>>").alias("ids")), fits, lambda s: s["ids"])).alias("pick"))
-        .select(F.col("source").alias("of"), F.col("pick.doc_id").alias("id"), F.lit(True).alias("fits"))
-    )
+    picked = picked.select(F.col("source").alias("of"), F.struct("doc_id").alias("id"), F.lit(True).alias("fits"))
     located = rows.join(sources, same).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("parts"))).drop("of")
     located = located.join(placed, same & (F.col("block") == F.col("in")), "left").drop("of")
-    located = located.join(picked, same & F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    located = located.join(picked, same & F.col("doc_id").eqNullSafe(F.col("id.doc_id")), "left")
     none = F.array().cast("array<int>")
     return located.select("doc_id", "source", "size", "source_size", "target", F.concat(
         F.coalesce("whole", none), F.when(F.col("fits") & F.col("partial").isNotNull(), F.array("partial")).otherwise(none)).alias("shards"))

@@ -129,6 +129,16 @@ def test_mix_meets_its_targets(spark, work):
     assert mixing.mix_documents(docs, block_docs=32, shard_blocks=4).count() == sum(len(r.shards) for r in plan)
 
 
+def test_mix_goes_on_where_a_long_document_does_not_fit(spark, work):
+    words = {**{i: 1 + i % 7 for i in range(400)}, 400: 1500}
+    rows = [(i, " ".join(["w"] * n), "a") for i, n in words.items()] + [(1000 + i, " ".join(["w"] * 100), "b") for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        plan = [r for r in mixing.plan_mix(docs, block_docs=32, shard_blocks=4, seed=seed).collect() if r.source == "a"]
+        taken, fewest = sum(r.size * len(r.shards) for r in plan), min(len(r.shards) for r in plan)
+        assert 0 <= round(plan[0].target) - taken < min(r.size for r in plan if len(r.shards) == fewest)
+
+
 def test_quotas_are_dealt_out_exactly(spark):
     quotas = {"a": 40, "b": 7, None: 21, "c": 1}
     found = mixing.split_quotas(spark.createDataFrame(list(quotas.items()), "source string, blocks long"), 9).collect()
