@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -88,25 +89,27 @@ def _join(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
 def embedding_duplicates(embeddings: DataFrame, least: float = 0.95, tile: int = TILE) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``embeddings`` (vec_id, embedding).
 
-    Rows whose cosine is ``least`` or more are linked.  n_links counts the other
-    rows a vector is linked to, component_id is the smallest vec_id reachable and
-    kept marks the rows that are their own component_id.  Rows without vec_id and
-    vectors that are null, empty, zero, of another length than most, or hold null
-    or non-finite numbers link with nothing: n_links is 0 and component_id is
-    their own vec_id.  Equal vectors are compared once, as one class.
+    Rows whose cosine is ``least`` or more are linked; vectors of different
+    lengths have none.  n_links counts the other rows a vector is linked to,
+    component_id is the smallest vec_id reachable and kept marks the rows that are
+    their own component_id.  Rows without vec_id and vectors that are null, empty,
+    zero, or hold null or non-finite numbers link with nothing: n_links is 0 and
+    component_id is their own vec_id.  Equal vectors are compared once, as one
+    class.
     """
-    spark = embeddings.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(embeddings.sparkSession)
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", (F.coalesce(sound, F.lit(False)) & F.col("vec_id").isNotNull()).alias("sound"))
-    length = rows.where("sound").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = lambda r: r.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if length is None:
-        return alone(rows)
-    fit = F.col("sound") & (F.size("embedding") == length["n"])
+    alone = rows.where(~F.col("sound")).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    lengths = rows.where("sound").select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()
+    return reduce(DataFrame.unionByName, [*(_link(rows.where(F.col("sound") & (F.size("embedding") == r.n)), least, tile) for r in lengths), alone])
+
+
+def _link(rows: DataFrame, least: float, tile: int) -> DataFrame:
+    """The result of ``embedding_duplicates`` for ``rows`` whose vectors are sound and of one length."""
     digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
-    known = rows.where(fit).select("vec_id", "embedding", digest.alias("digest"))
+    known = rows.select("vec_id", "embedding", digest.alias("digest"))
     classes = known.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min("embedding").alias("vector")).checkpoint()
 
     axes = principal_axes(classes)
@@ -158,5 +161,4 @@ def embedding_duplicates(embeddings: DataFrame, least: float = 0.95, tile: int =
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     labels = classes.select("digest", "id", "copies").join(totals, "id", "left").join(joined, "id", "left").select(
         "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = known.select("vec_id", "digest").join(labels, "digest").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    return linked.unionByName(alone(rows.where(~fit)))
+    return known.select("vec_id", "digest").join(labels, "digest").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))

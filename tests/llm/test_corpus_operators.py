@@ -53,6 +53,13 @@ def test_near_duplicates_of_odd_texts(spark, odd_docs, work):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_embeddings_of_every_length_are_compared(spark, work):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.1]), (6, [3.0]), (7, [0.0]), (8, None)]
+    found = embeddings.embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
+        1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), 4: (1, 4, True), 5: (1, 4, False), 6: (0, 6, True), 7: (0, 7, True), 8: (0, 8, True)}
+
+
 def test_embedding_links_equal_brute_force(spark, work):
     rng = np.random.default_rng(5)
     rows = list(rng.normal(size=(60, 12)))
