@@ -50,14 +50,14 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and signed 64-bit ``fingerprint`` of every row of ``docs``."""
+    """doc_id, signed 64-bit ``fingerprint`` and ``digest`` (a hash of the text) of every row of ``docs``."""
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             made = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), "<u8", len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made.view("<i8"))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made.view("<i8")), batch.column(2)], ["doc_id", "fingerprint", "digest"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(batches, "doc_id long, fingerprint long, digest long")
 
 
 def _turned(bits: Column, by: int) -> Column:
@@ -112,6 +112,21 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, crowd: int = 64) -> Da
     return pairs.unionByName(meet).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """doc_id, fingerprint, digest and ``first``, its group's smallest (doc_id, fingerprint), of every row of ``docs``.
+
+    Groups are made of fingerprints, so different texts under one doc_id stay apart.
+    """
+    checkpoint_root(docs.sparkSession)
+    found = fingerprints(docs, shingle_words).checkpoint()
+    classes = found.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select(
+        F.struct("doc_id", "fingerprint").alias("id"), "fingerprint").checkpoint()
+    joined = connected_components(close_pairs(classes, max_distance))
+    labels = classes.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        "fingerprint", F.coalesce("component", "id").alias("first"))
+    return found.join(labels, "fingerprint", "left")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every row of ``docs``.
 
@@ -121,14 +136,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     link like any other.  A row without doc_id gets its fingerprint but takes no
     part in links, and its component_id is null.  Repeated rows stay.
     """
-    checkpoint_root(docs.sparkSession)
-    found = fingerprints(docs, shingle_words).checkpoint()
-    classes = found.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
-    joined = connected_components(close_pairs(classes, max_distance))
-    labels = classes.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return found.join(labels, "fingerprint", "left").select(
+    return _grouped(docs, shingle_words, max_distance).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.col("first.doc_id")).alias("component_id"),
     )
+
+
+def keep_one_of_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, one with the smallest doc_id; rows without doc_id stay."""
+    found = _grouped(docs, shingle_words, max_distance)
+    first = found.where("doc_id = first.doc_id and fingerprint = first.fingerprint").groupBy("first").agg(F.min("digest").alias("digest"))
+    first = first.select(F.struct("first.doc_id", "digest").alias("key"))
+    rows = docs.where("doc_id is not null").select(
+        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")).alias("key"), F.struct("*").alias("row"))
+    return rows.join(first, "key").dropDuplicates(["key"]).select("row.*").unionByName(docs.where("doc_id is null"))

@@ -53,6 +53,16 @@ def test_near_duplicates_of_odd_texts(spark, odd_docs, work):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_decided_by_row(spark, work):
+    import corpus_pipeline
+
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a")), (2, text("b")), (2, text("b")), (5, text("a")), (5, text("c")), (6, text("c").upper()), (7, text("d")), (7, text("d").upper()), (None, text("a"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.text.lower()) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect())
+    assert found == [(0, text("a")), (1, text("a")), (2, text("b")), (5, text("c")), (7, text("d"))]
+
+
 def test_embeddings_of_every_length_are_compared(spark, work):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.1]), (6, [3.0]), (7, [0.0]), (8, None)]
     found = embeddings.embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
