@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import boilerplate, bpe, embeddings, language, mixing, quality_model, quality_rules, secrets, simhash, token_store
+from sentinela.llm import (
+    boilerplate, bpe, decontamination, embeddings, language, mixing, quality_model, quality_rules, secrets, simhash, token_store, whitening)
 from sentinela.llm.text import held_out, table
 from sentinela.session import work_dir
 
@@ -82,3 +83,16 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     trusted = docs.join(table(spark, root, "labels").where("quality = 1").select("doc_id"), "doc_id", "left_semi")
     return quality_rules.judge(docs, quality_rules.likeness_table(trusted, docs))
+
+
+def find_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and a digest of their ids."""
+    found = decontamination.mark_benchmark_text(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four strongest whitened components of all; deviation is null beyond 64 bits."""
+    return whitening.whiten(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
