@@ -79,10 +79,13 @@ def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Text statistics of every document, and whether it is kept by rules and by likeness to trusted text."""
+    """Text statistics of every document, and whether it is kept by rules and by likeness to trusted text.
+
+    Documents labelled good are trusted, but for the held-out quarter.
+    """
     docs = table(spark, root, "documents").select("doc_id", "text")
-    trusted = docs.join(table(spark, root, "labels").where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return quality_rules.judge(docs, quality_rules.likeness_table(trusted, docs))
+    trusted = table(spark, root, "labels").where((F.col("quality") == 1) & ~held_out(F.col("doc_id")))
+    return quality_rules.judge(docs, quality_rules.likeness_table(docs, trusted))
 
 
 def find_benchmark_text(spark: SparkSession, root: str) -> DataFrame:

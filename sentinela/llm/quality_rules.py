@@ -60,34 +60,34 @@ def statistics(text: str | None) -> tuple[int, int, int, int, int]:
         len(lines) - len(set(lines)), repeated_words(words))
 
 
-def _frequencies(texts: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all of ``texts`` (text)."""
+def likeness_table(corpus: DataFrame, trusted: DataFrame, prior: float = 5.0, most_trusted: int = 100_000) -> np.ndarray:
+    """The log ratio of each bucket's frequency in trusted documents to that in all of ``corpus`` (doc_id, text).
+
+    ``trusted`` (doc_id) names the trusted ones; of more than ``most_trusted``, those with the
+    smallest hashes of doc_id are taken.  Null ids name nothing and repeated ones count once.
+    ``prior`` is how many n-grams spread like the corpus are added to each bucket on
+    average, which draws rare buckets toward zero.
+    """
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
+    marked = corpus.select("doc_id", "text").join(F.broadcast(ids.withColumn("good", F.lit(True))), "doc_id", "left").select("text", F.col("good").isNotNull())
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        counts = np.zeros((2, BUCKETS), np.int64)
         for batch in found:
-            for text in batch.column(0):
-                counts += np.bincount(buckets(text.as_py()), minlength=BUCKETS)
-        there = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(counts[there])], ["bucket", "n"])
-
-    rows = texts.select("text").mapInArrow(batches, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS)
-    counts[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    return counts
-
-
-def likeness_table(trusted: DataFrame, corpus: DataFrame, prior: float = 5.0) -> np.ndarray:
-    """The log ratio of each bucket's frequency in ``trusted`` to that in ``corpus``, over all their texts.
-
-    ``prior`` is how many n-grams spread like the corpus are added to each bucket
-    on average, which draws rare buckets toward zero.
-    """
-    good, all_ = _frequencies(trusted), _frequencies(corpus)
+            for text, good in zip(batch.column(0), batch.column(1)):
+                one = np.bincount(buckets(text.as_py()), minlength=BUCKETS)
+                counts[0] += one
+                if good.as_py():
+                    counts[1] += one
+        there = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(c[there]) for c in counts)], ["bucket", "n", "n_good"])
+
+    rows = marked.mapInArrow(batches, "bucket long, n long, n_good long").groupBy("bucket").agg(F.sum("n"), F.sum("n_good")).toArrow()
+    all_, good = np.zeros((2, BUCKETS))
+    all_[rows.column(0).to_numpy()], good[rows.column(0).to_numpy()] = rows.column(1).to_numpy(), rows.column(2).to_numpy()
     base = (all_ + 1) / (all_ + 1).sum()
     extra = prior * BUCKETS * base
-    one = lambda n: (n + extra) / (n + extra).sum()
-    return np.log(one(good) / base)
+    return np.log((good + extra) / (good + extra).sum() / base)
 
 
 def judge(docs: DataFrame, table: np.ndarray, least: float = -0.1, min_words: int = 20, most_repeated: int = 30) -> DataFrame:
