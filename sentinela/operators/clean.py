@@ -127,6 +127,18 @@ def dedupe_resent_notifications(raw: DataFrame) -> DataFrame:
     )
 
 
+def distinct_notifications(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every distinct export record of ``rows``, with RECEIVED_AT of its first arrival.
+
+    The same records as ``dedupe_resent_notifications`` keeps, for jobs that need few
+    of their columns: two 64-bit hashes stand for the whole record, so the shuffle
+    doesn't carry it.  Hashing passes over nulls, hence the list of which are null.
+    """
+    nulls = F.array(*map(F.isnull, EXPORT_COLUMNS))
+    digest = [F.xxhash64(F.lit(i), nulls, *EXPORT_COLUMNS).alias(f"_digest{i}") for i in range(2)]
+    return rows.groupBy(*columns, *digest).agg(F.min("RECEIVED_AT").alias("RECEIVED_AT")).select(*columns, "RECEIVED_AT")
+
+
 # Rejection reasons, in the order they are tested.
 QUARANTINE_REASONS = ("unknown_municipality", "missing_unit", "denied_unit", "missing_week", "short_unit")
 
@@ -160,6 +172,11 @@ def quarantine_notifications(raw: DataFrame, municipalities: DataFrame, **kwargs
     return with_rejection_reason(raw, municipalities, **kwargs).where(F.col("reason").isNotNull())
 
 
+def accepted_notifications(raw: DataFrame, municipalities: DataFrame, **kwargs) -> DataFrame:
+    """The rows that reach the valid counts: all that ``quarantine_notifications`` doesn't set apart."""
+    return with_rejection_reason(raw, municipalities, **kwargs).where(F.col("reason").isNull()).drop("reason")
+
+
 def case_mix(clean: DataFrame) -> DataFrame:
     """Clean rows per municipality, epidemiological year, disease and classification."""
     return (
