@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.llm.components import connected_components
+from sentinela.operators.components import connected_components
 from sentinela.session import checkpoint_root
 
 #: Coordinates of the grid, and at most this many cells along each of them.

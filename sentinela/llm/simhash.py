@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.llm.components import connected_components
+from sentinela.operators.components import connected_components
 from sentinela.session import checkpoint_root
 
 BITS = 64

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sentinela.llm import boilerplate, embeddings, mixing, simhash
-from sentinela.llm.components import connected_components
+from sentinela.operators.components import connected_components
 
 
 def groups(ids, near):
