@@ -58,8 +58,8 @@ def project_notifications(raw: DataFrame) -> DataFrame:
     return raw.select(*CLEAN_COLUMNS)
 
 
-def clean_columns(rows: DataFrame) -> DataFrame:
-    """Project to the clean layout with unit id cast and codes recoded."""
+def clean_columns(rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Project to the clean layout with unit id cast and codes recoded; ``keep`` columns follow unchanged."""
     exprs = []
     for c in CLEAN_COLUMNS:
         if c == "ID_UNIDADE":
@@ -70,7 +70,7 @@ def clean_columns(rows: DataFrame) -> DataFrame:
             exprs.append(recode_classification(F.col(c)).alias(c))
         else:
             exprs.append(F.col(c))
-    return rows.select(*exprs)
+    return rows.select(*exprs, *keep)
 
 
 def clean_notifications(
@@ -78,12 +78,13 @@ def clean_notifications(
     municipalities: DataFrame | None = None,
     ids: Iterable[int | str] | None = None,
     denied: Iterable[int] = DENIED_UNITS,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """The clean stage: chosen municipalities, usable unit ids, recoded codes.
 
     ``ids`` picks municipalities explicitly; otherwise every municipality of
     ``municipalities`` is kept.  Rows with a missing or denied unit id are
-    dropped; repeated rows all stay.
+    dropped; repeated rows all stay.  ``keep`` names further columns to pass on.
     """
     if ids is not None:
         rows = filter_municipality(raw, ids)
@@ -92,7 +93,7 @@ def clean_notifications(
     else:
         rows = raw
     rows = drop_denied_units(rows, denied).where(F.col("ID_UNIDADE").isNotNull())
-    return clean_columns(rows)
+    return clean_columns(rows, keep)
 
 
 def notification_count(clean: DataFrame) -> DataFrame:

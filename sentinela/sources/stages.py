@@ -16,7 +16,7 @@ filter skip most of a large municipality's data.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -46,18 +46,22 @@ def stage_path(root: str, stage: str) -> str:
     return f"{root.rstrip('/')}/{stage}"
 
 
-def write_stage(df: DataFrame, root: str, stage: str, fmt: str = "parquet") -> None:
+def _arranged(df: DataFrame, spec: Stage, extra: Sequence[str]) -> DataFrame:
+    """The columns of a stage, and any ``extra`` ones, dealt by municipality and sorted within files."""
+    out = df.select(*spec.schema.fieldNames(), *extra).hint("rebalance", spec.partition)
+    return out.sortWithinPartitions(spec.partition, *spec.order) if spec.order else out
+
+
+def write_stage(df: DataFrame, root: str, stage: str, fmt: str = "parquet", extra: Sequence[str] = ()) -> None:
     """Store ``df`` as ``stage``, replacing only the municipalities present in ``df``.
 
     Text is written as UTF-8 (Parquet strings; CSV with an explicit
-    encoding).  Rows within each file keep the stage's sort order.
+    encoding).  Rows within each file keep the stage's sort order.  ``extra``
+    columns are stored too; ``read_stage`` passes over them.
     """
     spec = STAGES[stage]
-    out = df.select(*spec.schema.fieldNames()).hint("rebalance", spec.partition)
-    if spec.order:
-        out = out.sortWithinPartitions(spec.partition, *spec.order)
     writer = (
-        out.write.mode("overwrite")
+        _arranged(df, spec, extra).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(spec.partition)
         .format(fmt)
@@ -67,6 +71,12 @@ def write_stage(df: DataFrame, root: str, stage: str, fmt: str = "parquet") -> N
     writer.save(stage_path(root, stage))
 
 
+def append_stage(df: DataFrame, root: str, stage: str, extra: Sequence[str] = ()) -> None:
+    """Add the rows of ``df`` to ``stage`` as new Parquet files, leaving stored ones as they are."""
+    spec = STAGES[stage]
+    _arranged(df, spec, extra).write.mode("append").partitionBy(spec.partition).parquet(stage_path(root, stage))
+
+
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
