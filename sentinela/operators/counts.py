@@ -29,6 +29,13 @@ def unit_week_counts(clean: DataFrame) -> DataFrame:
     )
 
 
+def daily_unit_cases(accepted: DataFrame) -> DataFrame:
+    """Accepted notifications per municipality, unit and notification day; repeated rows each count."""
+    return accepted.groupBy(
+        F.col("ID_MUNICIP").alias(MUNICIPALITY), F.floor("ID_UNIDADE").alias(UNIT), F.col("DT_NOTIFIC").alias("day")
+    ).agg(F.count("*").alias("cases"))
+
+
 def filter_valid_units(counts: DataFrame, min_id: int = MIN_UNIT_ID) -> DataFrame:
     """Counts of valid units (id >= ``min_id``); the others leave every total downstream."""
     return counts.where(F.col(UNIT) >= min_id)

@@ -8,11 +8,12 @@ left joins whose strategy Spark picks from the sizes it sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.html import extract_input_value, extract_tag_text, extract_attribute, url_code
 from sentinela.functions.text import match_key
+from sentinela.functions.weeks import utc_date
 from sentinela.schema import MUNICIPALITY, UNIT
 
 ADDRESS_PARTS = ("street", "number", "district")
@@ -38,6 +39,29 @@ def lookup_unit_address(units: DataFrame, registry: DataFrame) -> DataFrame:
     return found.select(MUNICIPALITY, UNIT, *ADDRESS_PARTS, address.alias("address"))
 
 
+def address_as_of(cases: DataFrame, registry: DataFrame) -> DataFrame:
+    """``cases`` (municipality_id, unit_id, day, ...) with the address their unit had on that day.
+
+    A registry version holds from the UTC date of its ``updated_at`` until the next one's; of
+    several on one date the last counts, and the first also holds for all days before.
+    Each version is turned into its span of days, so a day of a unit meets one version
+    whatever number the registry has.  Columns added: valid_from, street, number, district
+    and address, all null for a unit without registry rows.
+    """
+    version = F.struct(*ADDRESS_PARTS)
+    distinct = registry.groupBy(MUNICIPALITY, UNIT, "updated_at").agg(F.min(version).alias("v"))
+    order = Window.partitionBy(MUNICIPALITY, UNIT).orderBy("updated_at")
+    from_day = utc_date(F.col("updated_at"))
+    spans = distinct.select(
+        MUNICIPALITY, UNIT, F.col("updated_at").alias("valid_from"), "v.*",
+        F.when(F.row_number().over(order) > 1, from_day).alias("_from"), F.lead(from_day).over(order).alias("_until"),
+        join_address(*(F.col(f"v.{p}") for p in ADDRESS_PARTS)).alias("address"))
+    c, s = cases.alias("c"), spans.alias("s")
+    holds = (F.col("c.day") >= F.coalesce("s._from", "c.day")) & (F.col("s._until").isNull() | (F.col("c.day") < F.col("s._until")))
+    same = (F.col(f"c.{MUNICIPALITY}") == F.col(f"s.{MUNICIPALITY}")) & (F.col(f"c.{UNIT}") == F.col(f"s.{UNIT}"))
+    return c.join(s, same & holds, "left").select("c.*", "s.valid_from", *(f"s.{p}" for p in ADDRESS_PARTS), "s.address")
+
+
 def gazetteer(geocodes: DataFrame) -> DataFrame:
     """One point per normalized query: the latest answer, then the smallest lat, then lon.
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.functions.weeks import midnight_utc, utc_date, week_start
 from sentinela.operators.clean import distinct_notifications
 from sentinela.schema import MUNICIPALITY
 from sentinela.session import checkpoint_root
@@ -20,21 +21,6 @@ from sentinela.session import checkpoint_root
 RECENT_WEEKS = 52
 
 
-def week_start(day: Column) -> Column:
-    """The Sunday on or before ``day``."""
-    return F.date_sub(day, F.dayofweek(day) - 1)
-
-
-def utc_date(time: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
-
-
-def midnight_utc(day: dt.date) -> Column:
-    """The first moment of ``day`` in UTC, as a constant that filters can push to the scan."""
-    return F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86400))
-
-
 def arrivals_by_delay(accepted: DataFrame, as_of: dt.date) -> DataFrame:
     """Distinct notifications known on ``as_of``, per municipality, week and delay in whole weeks from its start."""
     known = accepted.where(F.col("RECEIVED_AT") < midnight_utc(as_of))

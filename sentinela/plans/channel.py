@@ -10,6 +10,7 @@ from sentinela.operators.clean import clean_notifications
 from sentinela.operators.counts import filter_valid_units, unit_week_counts
 from sentinela.operators.panel import DEFAULT_YEARS
 from sentinela.operators.seasonal import (
+    CHANNEL_STATS,
     anomaly_runs,
     endemic_channel,
     label_anomalies,
@@ -36,6 +37,30 @@ def city_channel(raw: DataFrame, municipalities: DataFrame, year: int | None = N
     return endemic_channel(totals, year=year, method=method)
 
 
+def residence_channel(raw: DataFrame, municipalities: DataFrame, year: int | None = None, method: str = "carling",
+                      years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """The endemic channel by municipality of residence, wherever a case was notified.
+
+    Rows count that carry a week, a valid unit and a listed municipality of residence; the
+    notifying municipality plays no part.
+    """
+    home = F.col("ID_MN_RESI").alias(MUNICIPALITY)
+    rows = raw.where(F.col("SEM_NOT").isNotNull() & (F.floor("ID_UNIDADE") >= MIN_UNIT_ID)).select(home, F.col("SEM_NOT").alias(YEAR_WEEK))
+    counts = rows.groupBy(MUNICIPALITY, YEAR_WEEK).agg(F.count("*").alias("cases")).join(municipalities.select(MUNICIPALITY), MUNICIPALITY, "left_semi")
+    return endemic_channel(weekly_totals_from_counts(counts, years), year=year, method=method)
+
+
+def incidence_channel(channel: DataFrame, municipalities: DataFrame, per: int = 100_000) -> DataFrame:
+    """``channel`` with cases, band and whiskers as rates per ``per`` inhabitants.
+
+    Rates are null where the population is unknown or not positive.
+    """
+    scale = F.when(F.col("population") > 0, F.col("population"))
+    rate = lambda c: (F.col(c) * per / scale).alias("rate" if c == "cases" else c)
+    return channel.join(municipalities.select(MUNICIPALITY, "population"), MUNICIPALITY, "left").select(
+        MUNICIPALITY, YEAR_WEEK, "year", "week", "cases", "population", rate("cases"), *map(rate, CHANNEL_STATS))
+
+
 def anomalous_weeks(channel: DataFrame) -> DataFrame:
     """Municipality-weeks strictly outside their fences, labeled high or low.
 
