@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,7 +58,7 @@ def project_notifications(raw: DataFrame) -> DataFrame:
     return raw.select(*CLEAN_COLUMNS)
 
 
-def clean_columns(rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def clean_columns(rows: DataFrame, keep: Iterable[str | Column] = ()) -> DataFrame:
     """Project to the clean layout with unit id cast and codes recoded; ``keep`` columns follow unchanged."""
     exprs = []
     for c in CLEAN_COLUMNS:
@@ -78,7 +78,7 @@ def clean_notifications(
     municipalities: DataFrame | None = None,
     ids: Iterable[int | str] | None = None,
     denied: Iterable[int] = DENIED_UNITS,
-    keep: Iterable[str] = (),
+    keep: Iterable[str | Column] = (),
 ) -> DataFrame:
     """The clean stage: chosen municipalities, usable unit ids, recoded codes.
 

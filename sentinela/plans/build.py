@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from sentinela.operators.clean import clean_notifications, with_rejection_reason
+from sentinela.operators.clean import clean_notifications, notification_count, with_rejection_reason
 from sentinela.operators.counts import filter_valid_units, unit_week_counts
 from sentinela.operators.geo import geocode_units, lookup_unit_address
 from sentinela.operators.panel import DEFAULT_YEARS, panel_units, unit_week_panel
@@ -59,6 +59,23 @@ def build_stages(
     return reduce(lambda a, b: a.unionByName(b), written)
 
 
+CLEAN_REPORT = "clean_report"
+
+
+def build_clean(raw: DataFrame, municipalities: DataFrame, root: str, ids=None) -> DataFrame:
+    """Store the clean stage for ``ids`` (default all) and report its rows per municipality.
+
+    The report is counted from the stored stage, of which it reads no column but the
+    partition's, and added with its time to ``clean_report`` under ``root``.
+    """
+    spark = raw.sparkSession
+    clean = clean_notifications(raw, municipalities, _ids(ids))
+    write_stage(clean, root, "clean")
+    report = notification_count(read_stage(spark, root, "clean", _ids(ids))).withColumn("built_at", F.current_timestamp())
+    report.coalesce(1).write.mode("append").parquet(stage_path(root, CLEAN_REPORT))
+    return spark.read.parquet(stage_path(root, CLEAN_REPORT))
+
+
 def build_city_results(
     raw: DataFrame, municipalities: DataFrame, registry: DataFrame, geocodes: DataFrame, root: str,
     ids=None, years: tuple[int, int] = DEFAULT_YEARS,

@@ -120,9 +120,9 @@ def build_city_results(spark, root):
 
 
 def build_clean_notifications(spark, root):
-    """Clean every municipality, store the clean stage, return it as stored."""
+    """Clean every municipality, store the clean stage and its rows per municipality, return it as stored."""
     out = work_dir(spark, "stages")
-    stages.write_stage(_clean(spark, root), out, "clean")
+    build.build_clean(_t(spark, root, "notifications"), _t(spark, root, "municipalities"), out)
     return stages.read_stage(spark, out, "clean")
 
 

@@ -8,8 +8,8 @@ rewritten, so a week costs what the week brought.
 
 The log names the extracts before the stages change and again when all have.  If
 an update stops between the two, the next one finds its extracts begun but not done.  It
-then sets aside what they left in the clean stage (each appended row carries its
-extract) and counts the municipalities concerned from the clean stage again.
+then replaces what they left in the clean stage, where each added row names its
+extract, and counts the municipalities concerned from the clean stage again.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sentinela.operators.clean import clean_notifications
 from sentinela.operators.counts import filter_valid_units, unit_week_counts
 from sentinela.operators.panel import DEFAULT_YEARS, unit_week_panel
 from sentinela.plans.build import unit_points
-from sentinela.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MUNICIPALITY, UNIT, YEAR_WEEK
+from sentinela.schema import MUNICIPALITY, UNIT, YEAR_WEEK
 from sentinela.session import checkpoint_root
-from sentinela.sources.stages import append_stage, read_stage, stage_path, write_stage
+from sentinela.sources.stages import ARRIVAL, add_to_stage, read_stage, stage_path, write_stage
 
 LOG = "taken_extracts"
 LOG_SCHEMA = "extract_id long, done boolean"
@@ -47,15 +46,6 @@ def _record(extracts: DataFrame, root: str, done: bool) -> None:
     extracts.select("extract_id", F.lit(done).alias("done")).coalesce(1).write.mode("append").json(stage_path(root, LOG))
 
 
-def _restore_clean(spark: SparkSession, root: str, fresh: DataFrame, begun: DataFrame) -> None:
-    """Write the clean stage of the municipalities in ``fresh`` anew: rows of no ``begun`` extract, and the fresh ones."""
-    schema = T.StructType([*CLEAN_SCHEMA, T.StructField(EXTRACT, T.LongType())])
-    stored = spark.read.schema(schema).parquet(stage_path(root, "clean")).select(*CLEAN_COLUMNS, EXTRACT)
-    touched = stored.join(fresh.select("ID_MUNICIP").distinct(), "ID_MUNICIP", "left_semi")
-    kept = touched.join(begun.select(F.col("extract_id").alias(EXTRACT)), EXTRACT, "left_anti").checkpoint()
-    write_stage(kept.unionByName(fresh), root, "clean", extra=(EXTRACT,))
-
-
 def refresh_city_results(
     spark: SparkSession, root: str, raw: DataFrame, municipalities: DataFrame, registry: DataFrame, geocodes: DataFrame,
     built_upto: int = 0, years: tuple[int, int] = DEFAULT_YEARS,
@@ -81,18 +71,17 @@ def refresh_city_results(
     extracts = landed.select(F.col(EXTRACT).alias("extract_id")).distinct().checkpoint()
     if extracts.isEmpty():
         return _report(clean_notifications(landed.limit(0)))
-    begun = log.where("not done").join(extracts, "extract_id", "left_semi")
-    interrupted = not begun.isEmpty()
+    interrupted = not log.where("not done").join(extracts, "extract_id", "left_semi").isEmpty()
 
-    fresh = clean_notifications(landed, municipalities, keep=(EXTRACT,)).checkpoint()
+    arrival = F.format_string("extract %d", EXTRACT).alias(ARRIVAL)
+    fresh = clean_notifications(landed, municipalities, keep=[arrival]).checkpoint()
     ids = fresh.select(F.col("ID_MUNICIP").alias(MUNICIPALITY)).distinct().checkpoint()
     _record(extracts, root, done=False)
+    add_to_stage(fresh, root, "clean", repeated=interrupted)
     if interrupted:
-        _restore_clean(spark, root, fresh, begun)
         touched = read_stage(spark, root, "clean").join(ids.withColumnRenamed(MUNICIPALITY, "ID_MUNICIP"), "ID_MUNICIP", "left_semi")
         counts = unit_week_counts(touched)
     else:
-        append_stage(fresh, root, "clean", extra=(EXTRACT,))
         stored = read_stage(spark, root, "counts").join(ids, MUNICIPALITY, "left_semi")
         counts = stored.unionByName(unit_week_counts(fresh)).groupBy(MUNICIPALITY, UNIT, YEAR_WEEK).agg(F.sum("cases").alias("cases"))
     counts = counts.checkpoint()

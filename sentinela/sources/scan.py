@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentinela.schema import NOTIFICATION_SCHEMA
 
@@ -22,13 +23,15 @@ def scan_notifications(
     """Read extracts with a header under the declared 58-column schema.
 
     The header must name the declared columns in order (``enforceSchema``
-    off), and any value that does not parse fails the read (``FAILFAST``), so
-    an unfit file yields an error, never a partial table.  Empty fields are
-    nulls, and white space around values is kept as written.  The CSV source
-    splits large files across tasks.
+    off), and any value that does not parse fails the read (``FAILFAST``).
+    Spark parses only the columns a query asks for, so the scan first reads every
+    value once: an unfit file yields an error here, never a partial table later.
+    Store the result if it is read more than once.  Empty fields are nulls, and
+    white space around values is kept as written.  The CSV source splits large
+    files across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
+    rows = (
         spark.read.schema(NOTIFICATION_SCHEMA)
         .option("header", True)
         .option("encoding", encoding)
@@ -40,6 +43,8 @@ def scan_notifications(
         .option("timestampFormat", timestamp_format)
         .csv(paths)
     )
+    rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).collect()
+    return rows
 
 
 def write_notifications_csv(

@@ -20,7 +20,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,10 @@ STAGES = {
 }
 
 
+#: Column of the clean stage's later additions; ``read_stage`` passes over it.
+ARRIVAL = "arrival"
+
+
 def stage_path(root: str, stage: str) -> str:
     return f"{root.rstrip('/')}/{stage}"
 
@@ -71,14 +75,40 @@ def write_stage(df: DataFrame, root: str, stage: str, fmt: str = "parquet", extr
     writer.save(stage_path(root, stage))
 
 
-def append_stage(df: DataFrame, root: str, stage: str, extra: Sequence[str] = ()) -> None:
-    """Add the rows of ``df`` to ``stage`` as new Parquet files, leaving stored ones as they are."""
+def add_to_stage(df: DataFrame, root: str, stage: str, repeated: bool = False) -> None:
+    """Add the rows of ``df`` to ``stage`` as new Parquet files, leaving stored ones as they are.
+
+    ``df`` has one column more than the stage, ``arrival``, naming the delivery that
+    brought a row.  With ``repeated``, an attempt that was stopped may have stored part of
+    these deliveries: the municipalities in ``df`` are then written anew without what it left.
+    """
     spec = STAGES[stage]
-    _arranged(df, spec, extra).write.mode("append").partitionBy(spec.partition).parquet(stage_path(root, stage))
+    if not repeated:
+        _arranged(df, spec, [ARRIVAL]).write.mode("append").partitionBy(spec.partition).parquet(stage_path(root, stage))
+        return
+    stored = _with_arrival(df.sparkSession, root, spec)
+    touched = stored.join(df.select(spec.partition).distinct(), spec.partition, "left_semi")
+    kept = touched.join(df.select(ARRIVAL).distinct(), ARRIVAL, "left_anti").checkpoint()
+    write_stage(kept.unionByName(df.select(*kept.columns)), root, stage, extra=(ARRIVAL,))
+
+
+def has_arrival(spark: SparkSession, root: str, stage: str, arrival: str) -> bool:
+    """Whether ``stage`` holds rows of that delivery; file statistics rule most files out."""
+    return not _with_arrival(spark, root, STAGES[stage]).where(F.col(ARRIVAL) == arrival).isEmpty()
+
 
+def _with_arrival(spark: SparkSession, root: str, spec: Stage) -> DataFrame:
+    schema = T.StructType([*spec.schema, T.StructField(ARRIVAL, T.StringType())])
+    return _read_or_empty(spark.read.schema(schema).format("parquet"), stage_path(root, spec.name), schema)
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+
+def _read_or_empty(reader: DataFrameReader, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return reader.load(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)
 
 
 def read_stage(
@@ -92,12 +122,7 @@ def read_stage(
     reader = spark.read.schema(spec.schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("encoding", "UTF-8")
-    try:
-        df = reader.load(stage_path(root, stage))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        df = _empty(spark, spec.schema)
+    df = _read_or_empty(reader, stage_path(root, stage), spec.schema)
     if ids is not None:
         df = df.where(F.col(spec.partition).isin([int(i) for i in ids]))
     return df.select(*spec.schema.fieldNames())

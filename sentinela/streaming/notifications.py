@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sentinela.operators.clean import clean_notifications
 from sentinela.operators.counts import unit_week_counts
-from sentinela.schema import CLEAN_SCHEMA, MUNICIPALITY, NOTIFICATION_SCHEMA, UNIT, YEAR_WEEK
+from sentinela.schema import MUNICIPALITY, NOTIFICATION_SCHEMA, UNIT, YEAR_WEEK
 from sentinela.functions.weeks import split_week
+from sentinela.sources.stages import ARRIVAL, add_to_stage, has_arrival, read_stage
 
 
 def notification_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,34 +33,43 @@ def _run(writer, available_now: bool = True):
     return query
 
 
+def clean_stage_sink(root: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink adding cleaned rows to the clean stage under ``root``, each batch once.
+
+    Rows are stored with the name of ``stream`` and their batch.  Only the first batch
+    after a start can be one that an earlier run began, so only then is the stage asked
+    for it, and what that run left is replaced.
+    """
+    seen = []
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        arrival = f"{stream} {batch_id}"
+        begun = not seen and has_arrival(batch.sparkSession, root, "clean", arrival)
+        add_to_stage(batch.withColumn(ARRIVAL, F.lit(arrival)), root, "clean", repeated=begun)
+        seen.append(batch_id)
+
+    return sink
+
+
 def stream_clean_notifications(
-    spark: SparkSession, landing: str, municipalities: DataFrame, out: str, checkpoint: str,
+    spark: SparkSession, landing: str, municipalities: DataFrame, root: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
-    """Clean extracts as they land and append them to the clean stage at ``out``.
+    """Clean extracts as they land and append them to the clean stage under ``root``, beside what is stored.
 
-    The Parquet file sink commits each micro-batch once through its log, so
-    readers of ``out`` see every landed row exactly once across restarts.
-    The municipality list is a static side of a stream-static semi join.
+    ``checkpoint`` keeps the stream's progress and names it in the stage, so a restart from
+    it neither loses nor repeats a row.  The municipality list is a static side of a
+    stream-static semi join.
     """
     stream = notification_stream(spark, landing, max_files_per_trigger)
     clean = clean_notifications(stream, municipalities)
-    writer = (
-        clean.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).partitionBy("ID_MUNICIP").option("path", out)
-    )
+    writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(clean_stage_sink(root, checkpoint))
     return _run(writer, available_now)
 
 
-def read_clean_stream_output(spark: SparkSession, out: str) -> DataFrame:
-    """The rows a clean stream has committed to ``out``."""
-    try:
-        df = spark.read.schema(CLEAN_SCHEMA).parquet(out)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        df = spark.createDataFrame([], CLEAN_SCHEMA)
-    return df.select(*CLEAN_SCHEMA.fieldNames())
+def read_clean_stream_output(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the clean stage under ``root``, streamed or not."""
+    return read_stage(spark, root, "clean")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -67,6 +67,27 @@ def test_csv_scan_round_trip_and_rejects_bad_files(spark, tmp_path):
         scan_notifications(spark, str(bad)).collect()
 
 
+@pytest.mark.parametrize("use", [lambda df: df.count(), lambda df: df.select("ID_MUNICIP").collect()])
+def test_one_unfit_value_rejects_the_file_for_every_use(spark, tmp_path, use):
+    path = tmp_path / "extract"
+    write_notifications_csv(B.notifications(spark, [B.case(521880, 5126770.0, 201401)] * 20).coalesce(1), str(path))
+    text = next(path.glob("part-*")).read_text(encoding="latin-1")
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "x.csv").write_text(text.replace("201401", "2014w1", 1), encoding="latin-1")  # made-up corruption
+    with pytest.raises(Exception):
+        use(scan_notifications(spark, str(bad)))
+
+
+def test_clean_build_reports_rows_per_municipality(spark):
+    root = work_dir(spark, "test-clean")
+    munis = B.municipalities(spark, [521880, 520870])
+    raw = B.notifications(spark, [B.case(m, u, 201401) for m, u in [(521880, 2000001.0), (521880, 5.0), (520870, 2000001.0), (520870, None), (1, 2000001.0)]])
+    found = build.build_clean(raw, munis, root).collect()
+    assert sorted((r.municipality_id, r.notifications) for r in found) == [(520870, 1), (521880, 2)]
+    assert build.build_clean(raw, munis, root, [520870]).count() == 3
+
+
 def test_build_skips_stored_and_resume_is_idempotent(spark):
     root = work_dir(spark, "test-build")
     raw = B.notifications(spark, B.edge_rows())

@@ -1,9 +1,11 @@
 import datetime as dt
 
 import builders as B
+import pytest
 from sentinela.operators.clean import clean_notifications
 from sentinela.operators.counts import unit_week_counts
 from sentinela.session import work_dir
+from sentinela.sources.stages import read_stage, write_stage
 from sentinela.streaming import notifications as S
 
 
@@ -46,3 +48,25 @@ def test_clean_stream_exactly_once(spark):
     got = S.read_clean_stream_output(spark, out)
     want = clean_notifications(a.unionByName(b), munis)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_clean_stream_adds_to_a_stored_stage_and_mends_a_begun_batch(spark, monkeypatch):
+    landing, root, ckpt = work_dir(spark, "landing"), work_dir(spark, "stages"), work_dir(spark, "ckpt")
+    munis = B.municipalities(spark, [521880])
+    stored, landed = _extract(spark, 1, [201401, 201401]), _extract(spark, 2, [201402, 201403, 201403])
+    write_stage(clean_notifications(stored, munis), root, "clean")
+    landed.write.parquet(f"{landing}/e1")
+    add = S.add_to_stage
+
+    def failing(df, *args, **options):
+        add(df.limit(2), *args, **options)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(S, "add_to_stage", failing)
+    with pytest.raises(Exception):
+        S.stream_clean_notifications(spark, landing + "/*", munis, root, ckpt)
+    monkeypatch.setattr(S, "add_to_stage", add)
+    assert read_stage(spark, root, "clean").count() == 4
+    S.stream_clean_notifications(spark, landing + "/*", munis, root, ckpt)
+    want = clean_notifications(stored.unionByName(landed), munis)
+    assert sorted(map(str, read_stage(spark, root, "clean").collect())) == sorted(map(str, want.collect()))
