@@ -11,14 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.operators import clusters, drift, forecast, nowcast, reproduction, risk, seasonal
+from sentinela.operators import clusters, drift, forecast, nowcast, reproduction, risk, scan_statistic, seasonal
 from sentinela.operators.clean import accepted_notifications, clean_notifications
 from sentinela.operators.counts import filter_valid_units, unit_week_counts
+from sentinela.operators.geo import city_center
 from sentinela.plans import build, channel
 from sentinela.session import checkpoint_root
 from sentinela.sources.tables import read_table
 
-#: The day whose knowledge the nowcast works from when none is given.
+#: The day that nowcasts and cluster scans look back from when none is given.
 DEFAULT_AS_OF = dt.date(2016, 4, 3)
 
 
@@ -44,6 +45,12 @@ def nowcast_recent_weeks(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     return nowcast.nowcast(_accepted(spark, root), as_of)
 
 
+def space_time_scan(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Groups of nearby municipalities with more recent cases before ``as_of`` than chance explains."""
+    centers = city_center(read_table(spark, root, "municipalities"), read_table(spark, root, "geocodes"))
+    return scan_statistic.space_time_clusters(_accepted(spark, root), centers, as_of)
+
+
 def hospitalization_risk_factors(spark: SparkSession, root: str) -> DataFrame:
     """Which existing conditions, age and sex go with hospital admission, each adjusted for the others."""
     return risk.hospitalization_risk_factors(read_table(spark, root, "notifications"))

@@ -23,7 +23,7 @@ def notification_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return reader.load(landing)
 
 
-def _run(writer, available_now: bool = True):
+def run_stream(writer, available_now: bool = True):
     """Start a streaming write; with ``available_now`` process what has landed and stop."""
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -64,7 +64,7 @@ def stream_clean_notifications(
     stream = notification_stream(spark, landing, max_files_per_trigger)
     clean = clean_notifications(stream, municipalities)
     writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(clean_stage_sink(root, checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_clean_stream_output(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def latest_by_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _read_or_empty(spark, path, f"{schema}, {BATCH} long")
 
 
@@ -128,7 +128,7 @@ def stream_unit_week_counts(
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(change_log_sink(out, [MUNICIPALITY, UNIT, YEAR_WEEK, "cases"]))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def stream_city_week_totals(
@@ -146,7 +146,7 @@ def stream_city_week_totals(
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(change_log_sink(out, [MUNICIPALITY, YEAR_WEEK, "cases"]))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 ALERTS_SCHEMA_DDL = (
@@ -191,24 +191,24 @@ def stream_anomaly_alerts(
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(alert_sink(out, band))
     )
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_counts_log(spark: SparkSession, path: str) -> DataFrame:
     """Current unit-week counts kept by ``stream_unit_week_counts``."""
-    log = _read_log(spark, path, COUNTS_SCHEMA_DDL)
+    log = read_log(spark, path, COUNTS_SCHEMA_DDL)
     return latest_by_key(log, [MUNICIPALITY, UNIT, YEAR_WEEK], ["cases"])
 
 
 def read_totals_log(spark: SparkSession, path: str) -> DataFrame:
     """Current weekly totals kept by ``stream_city_week_totals``."""
-    log = _read_log(spark, path, TOTALS_SCHEMA_DDL)
+    log = read_log(spark, path, TOTALS_SCHEMA_DDL)
     return latest_by_key(log, [MUNICIPALITY, YEAR_WEEK], ["cases"])
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """One alert per municipality-week: the batch that first raised it and the latest total."""
-    log = _read_log(spark, path, ALERTS_SCHEMA_DDL)
+    log = read_log(spark, path, ALERTS_SCHEMA_DDL)
     values = ["week", "cases", "fence_lo", "fence_hi", "label"]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(MUNICIPALITY, YEAR_WEEK).agg(latest, F.min(BATCH).alias("first_batch")).select(
