@@ -124,6 +124,32 @@ def unit_week_panel(
     return panel.select(*PANEL_COLUMNS)
 
 
+def panel_week(
+    valid: DataFrame, year: int, week: int, points: DataFrame | None = None,
+    years: tuple[int, int] = DEFAULT_YEARS, weeks: int = WEEKS_PER_YEAR,
+) -> DataFrame:
+    """The rows of one year-week of ``unit_week_panel``, from the sparse counts alone.
+
+    A row needs its week and the panel week before it, which may be one outside the
+    calendar that only its municipality reported.  One aggregation by unit finds both.
+    """
+    this = year * 100 + week
+    calendar_week = lambda code: years[0] <= code // 100 <= years[1] and 1 <= code % 100 <= weeks
+    known = max((c for y in range(years[0], years[1] + 1) for c in range(y * 100 + 1, y * 100 + weeks + 1) if c < this), default=None)
+    code = F.col(YEAR_WEEK)
+    reported = valid.groupBy(MUNICIPALITY).agg(
+        F.greatest(F.lit(known), F.max(F.when(code < this, code))).alias("_last"), F.coalesce(F.bool_or(code == this), F.lit(False)).alias("_this"))
+    cases = lambda at: F.coalesce(F.sum(F.when(code == at, F.col("cases"))), F.lit(0)).cast("long")
+    rows = valid.join(reported.where(F.col("_this") | F.lit(calendar_week(this))), MUNICIPALITY).groupBy(MUNICIPALITY, UNIT).agg(
+        cases(F.lit(this)).alias("cases"), F.greatest(cases(F.col("_last")), F.lit(1)).cast("long").alias("prev_cases"))
+    if points is None:
+        rows = rows.withColumns({c: F.lit(None).cast("double") for c in ("lat", "lon")})
+    else:
+        rows = rows.join(points.select(MUNICIPALITY, UNIT, "lat", "lon"), [MUNICIPALITY, UNIT], "left")
+    return rows.withColumns({
+        YEAR_WEEK: F.lit(this), "year": F.lit(year), "week": F.lit(week), "size_bucket": size_bucket(F.col("cases"))}).select(*PANEL_COLUMNS)
+
+
 def order_panel(panel: DataFrame) -> DataFrame:
     """The panel in stored order: municipality, unit, year-week ascending."""
     return panel.orderBy(MUNICIPALITY, UNIT, YEAR_WEEK)

@@ -62,6 +62,7 @@ def map_snapshot(panel: DataFrame, year: int, week: int, centers: DataFrame, mea
 def unit_hotspots_top_k(panel: DataFrame, k: int = 5) -> DataFrame:
     """Per municipality-week, the ``k`` units with most cases (ties by unit id).
 
+    Units without cases are never listed, so counts with points do as well as a panel.
     Spark pushes the rank limit below the shuffle (window group limit), so
     each task forwards at most ``k`` rows per municipality-week.
     """

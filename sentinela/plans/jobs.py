@@ -177,7 +177,8 @@ def filter_valid_units(spark, root):
 def slice_week(spark, root):
     """The panel rows of the default snapshot week."""
     year, week = DEFAULT_SNAPSHOT
-    return panel_ops.slice_week(_panel(spark, root), year, week)
+    valid = _valid(spark, root)
+    return panel_ops.panel_week(valid, year, week, _points(spark, root, valid))
 
 
 def observed_keys(spark, root):
@@ -359,8 +360,9 @@ def map_snapshot(spark, root):
     """Every unit of the default snapshot week on the map."""
     year, week = DEFAULT_SNAPSHOT
     centers = geo.city_center(_t(spark, root, "municipalities"), _t(spark, root, "geocodes"))
-    panel, means = _panel_and_means(spark, root)
-    return dashboard.map_snapshot(panel, year, week, centers, means)
+    valid = _valid(spark, root)
+    rows = panel_ops.panel_week(valid, year, week, _points(spark, root, valid))
+    return dashboard.map_snapshot(rows, year, week, centers, seasonal.seasonal_mean_from_counts(valid))
 
 
 def marker_scale(spark, root):
@@ -372,7 +374,8 @@ def classified_panel(spark, root):
 
 
 def unit_hotspots_top_k(spark, root):
-    return dashboard.unit_hotspots_top_k(_panel(spark, root))
+    valid = _valid(spark, root)
+    return dashboard.unit_hotspots_top_k(valid.join(_points(spark, root, valid), [MUNICIPALITY, UNIT], "left"))
 
 
 # --- lookups -------------------------------------------------------------------------------

@@ -1,10 +1,11 @@
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 import builders as B
 from sentinela.operators.clean import clean_notifications
 from sentinela.operators.counts import filter_valid_units, unit_week_counts
-from sentinela.operators.panel import complete_panel, order_panel, unit_week_panel
+from sentinela.operators.panel import complete_panel, order_panel, panel_week, slice_week, unit_week_panel
 from sentinela.operators.seasonal import (
     endemic_channel,
     label_anomalies,
@@ -115,3 +116,11 @@ def test_complete_panel_properties(spark, rows, parts):
         assert len(mine) == len(units) * (424 + len(extra))
         alone = complete_panel(valid.where(f"municipality_id = {muni}")).collect()
         assert sorted(alone) == sorted(r for r in full if r.municipality_id == muni)
+
+
+@pytest.mark.parametrize("year,week", [(2013, 1), (2014, 2), (2012, 52), (2021, 3), (2021, 7), (2015, 60), (2016, 1)])
+def test_one_week_equals_its_slice_of_the_panel(spark, year, week):
+    rows = [(1, 10, 201252, 4), (1, 10, 201301, 3), (1, 11, 201401, 7), (1, 11, 201402, 2), (2, 20, 202053, 5), (2, 20, 202103, 6), (1, 11, 201560, 8)]
+    valid = spark.createDataFrame(rows, "municipality_id long, unit_id long, year_week int, cases long")
+    want = slice_week(unit_week_panel(valid), year, week)
+    assert sorted(map(str, panel_week(valid, year, week).collect())) == sorted(map(str, want.collect()))
