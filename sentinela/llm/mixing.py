@@ -57,9 +57,14 @@ def _draw(total: Column, marked: Column, drawn: Column, chance: Column) -> Colum
 
     The inverse of the distribution function at ``chance``.  Probabilities follow
     from each other by a ratio, kept as logarithms; a first fold sums them up and
-    a second stops at the wanted share.
+    a second stops at the wanted share.  Only counts within twelve standard
+    deviations (and 30) of the mean are gone through: what lies outside is less
+    likely than a double can tell from nothing.
     """
-    low, high = F.greatest(F.lit(0), drawn + marked - total), F.least(drawn, marked)
+    share = marked / F.greatest(total, F.lit(1))
+    mean, width = drawn * share, 12 * F.sqrt(drawn * share * (1 - share)) + 30
+    low = F.greatest(F.lit(0), drawn + marked - total, F.floor(mean - width)).cast("long")
+    high = F.least(drawn, marked, F.ceil(mean + width)).cast("long")
     counts = F.sequence(low, high)
 
     def following(k: Column, log: Column) -> Column:
@@ -94,7 +99,9 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         F.transform("all", lambda x: x["source"]).alias("sources"), F.transform("all", lambda x: x["blocks"].cast(long)).alias("blocks"),
         F.aggregate("all", F.lit(0).cast(long), lambda s, x: s + x["blocks"]).alias("total"))
     upto = lambda shard: F.floor(shard * F.col("total") / shards).cast(long)
-    for _ in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
+    for level in range(math.ceil(math.log2(shards)) if shards > 1 else 0):
+        if level == 10:
+            tree = tree.repartition("low")
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast(long)
         chance = lambda i: F.pmod(F.xxhash64(F.lit(seed), "low", "high", i), F.lit(1 << 52)) / F.lit(float(1 << 52))
         start = F.struct(
