@@ -107,7 +107,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000) ->
     """Fit the machine on at most ``most_rows`` labelled rows of ``docs``, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and quality (0 or 1); rows without either teach nothing
-    and of repeated ones the largest quality counts.
+    and of repeated ones the largest quality counts.  Rows of ``docs`` that repeat a
+    doc_id teach once, by the last of their texts in code-point order.
     """
     sample = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = docs.select("doc_id").join(sample, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
@@ -119,7 +120,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000) ->
                 pa.array([s.astype(np.int32) for s, _ in made], pa.list_(pa.int32())), pa.array([v.astype(np.float32) for _, v in made], pa.list_(pa.float32())), batch.column(2)],
                 ["slots", "shares", "quality"])
 
-    rows = docs.join(F.broadcast(known), "doc_id").select("text", F.col("n_chars").cast("long"), F.col("quality").cast("int")).mapInArrow(
+    chosen = docs.join(F.broadcast(known), "doc_id").groupBy("doc_id").agg(
+        F.max(F.struct("text", F.col("n_chars").cast("long").alias("n_chars"))).alias("row"), F.first("quality").cast("int").alias("quality"))
+    rows = chosen.select("row.text", "row.n_chars", "quality").mapInArrow(
         batches, "slots array<int>, shares array<float>, quality int").toArrow()
     slots, shares, labels = (rows.column(c).combine_chunks() for c in range(3))
     examples = [(slots[i].values.to_numpy(), shares[i].values.to_numpy().astype(float), labels[i].as_py()) for i in range(len(rows))]
@@ -127,7 +130,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000) ->
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """doc_id and score (0 to 1, higher is better) of every row of ``docs``, from its text and n_chars."""
+    """doc_id and score (0 to 1, higher is better) of every row of ``docs``, from its text and n_chars.
+
+    Null texts score as empty ones do; repeated rows stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
