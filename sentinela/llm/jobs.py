@@ -41,9 +41,12 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
 
 
-def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document: counts by kind and all spans."""
-    found = secrets.find_secrets(table(spark, root, "documents"), work_dir(spark, "secret-ledger"))
+def scan_secrets(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind and all spans.
+
+    ``ledger`` is the folder that remembers scanned texts from run to run; a new one if not given.
+    """
+    found = secrets.find_secrets(table(spark, root, "documents"), ledger or work_dir(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *(count(r.kind) for r in secrets.RULES), F.sha2(_listed(F.col("findings")), 256).alias("base_sha256"), _listed(F.col("findings")).alias("spans"))

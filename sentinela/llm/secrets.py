@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.session import checkpoint_root
+
 LEDGER = "blob binary, rule string, spans array<struct<start:bigint,stop:bigint>>"
 
 
@@ -80,18 +82,26 @@ def _blob(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def scan_new_blobs(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
+def scan_new_blobs(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, most_sent: int = 100_000) -> None:
     """Scan the texts of ``versions`` that a rule version hasn't seen, and add them to ``ledger``.
 
+    The ledger is asked by hash first.  If at most ``most_sent`` texts are new to it,
+    their hashes go to where the texts lie, so known texts are hashed but not moved.
     The rows are added in one commit; a scan that fails adds nothing and can be
     run again.  Null texts count as empty.
     """
+    checkpoint_root(versions.sparkSession)
     known = read_ledger(versions.sparkSession, ledger).where(F.col("rule").isin([r.key for r in rules])).groupBy("blob").agg(F.collect_set("rule").alias("known"))
-    blobs = versions.select(_blob(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
+    texts = versions.select(_blob(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     every = F.array(*(F.lit(r.key) for r in rules))
-    unseen = blobs.join(known, "blob", "left").withColumn("known", F.coalesce("known", F.array().cast("array<string>"))).where(F.size(F.array_except(every, "known")) > 0)
+    unseen = lambda blobs: blobs.join(known, "blob", "left").withColumn("known", F.coalesce("known", F.array().cast("array<string>"))).where(
+        F.size(F.array_except(every, "known")) > 0)
+    if not known.isEmpty():
+        new = unseen(texts.select("blob").distinct()).select("blob").checkpoint()
+        if new.count() <= most_sent:
+            texts = texts.join(F.broadcast(new), "blob", "left_semi")
     scans = F.array(*(F.when(~F.array_contains("known", r.key), F.struct(F.lit(r.key).alias("rule"), spans(F.col("text"), r).alias("spans"))) for r in rules))
-    unseen.select("blob", F.inline(F.filter(scans, lambda x: x.isNotNull()))).write.mode("append").parquet(ledger)
+    unseen(texts.groupBy("blob").agg(F.first("text").alias("text"))).select("blob", F.inline(F.filter(scans, lambda x: x.isNotNull()))).write.mode("append").parquet(ledger)
 
 
 def find_secrets(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
