@@ -7,17 +7,21 @@ differs in at most ``l * d / (d + 1)`` bits.  The first link of that chain is an
 equal segment, which is a join key; the longer links discard most pairs before
 the whole fingerprints are compared.
 
-Where very many fingerprints share a segment (large families of near copies),
-pairs would grow with the square of the family.  There each fingerprint meets
-the others at the points one bit away from it: two fingerprints are at most two
-bits apart exactly if they share such a point, and a point has at most 65
-fingerprints around it.  So all links are found, and work stays in proportion to
-the number of documents.
+Where very many fingerprints share a segment, as they do once there are hundreds
+of millions, the bits beside it are cut into ``d + 1`` segments again, and the
+same search runs with both segments as the key.  Who still shares a key with many
+others belongs to a large family of near copies, whose pairs would grow with the
+square of the family.  There each fingerprint meets the others at the points one
+bit away from it: two fingerprints are at most two bits apart exactly if they
+share such a point, and a point has at most 65 fingerprints around it.  So all
+links are found, and work stays in proportion to the number of documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -60,56 +64,86 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(batches, "doc_id long, fingerprint long, digest long")
 
 
-def _turned(bits: Column, by: int) -> Column:
-    return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, BITS - by)) if by else bits
+@dataclass(frozen=True)
+class Ring:
+    """The bits after the first ``kept`` ones, cut into ``parts`` segments on a ring."""
+
+    kept: int
+    parts: int
+
+    def width(self, part: int) -> int:
+        """Number of bits of a segment; numbers past the last go round the ring."""
+        cut = lambda i: round((BITS - self.kept) * i / self.parts)
+        return cut(part % self.parts + 1) - cut(part % self.parts)
+
+    def turned(self, bits: Column, part: int) -> Column:
+        """``bits`` with the ring turned until segment ``part`` follows the kept bits."""
+        by, size = sum(self.width(i) for i in range(part)), BITS - self.kept
+        if not by:
+            return bits
+        ones = F.lit((1 << size) - 1 if size < BITS else -1)
+        rest = bits.bitwiseAND(ones)
+        return bits.bitwiseAND(F.bitwise_not(ones)).bitwiseOR(F.shiftleft(rest, by).bitwiseAND(ones)).bitwiseOR(F.shiftrightunsigned(rest, size - by))
+
+    def chained(self, differ: Column, part: int, max_distance: int) -> Column:
+        """Whether every chain from ``part`` on keeps its share of the distance; ``differ`` is turned to it."""
+        fits, reach = F.lit(True), self.kept
+        for links in range(1, self.parts + 1):
+            reach += self.width(part + links - 1)
+            fits &= F.bit_count(F.shiftrightunsigned(differ, BITS - reach) if reach < BITS else differ) <= links * max_distance // self.parts
+        return fits
+
+
+def _search(rows: DataFrame, routes: list[tuple[Ring, int]], max_distance: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of ``rows`` that share a key and pass the chains, and the rows whose key more than ``crowd`` share.
+
+    ``rows`` has id, route (which of ``routes``, a ring and its first segment) and
+    turned; the key is the route with the bits up to the end of that segment.
+    """
+    head = F.coalesce(*(F.when(F.col("route") == i, F.shiftrightunsigned("turned", BITS - ring.kept - ring.width(part))) for i, (ring, part) in enumerate(routes)))
+    rows = rows.withColumn("head", head).checkpoint()
+    shared = rows.groupBy("route", "head").agg(F.count("*").alias("members")).where("members > 1")
+    rows = rows.join(shared, ["route", "head"]).checkpoint()
+    few = rows.where(F.col("members") <= crowd)
+    differ = F.col("x.turned").bitwiseXOR(F.col("y.turned"))
+    chained = F.coalesce(*(F.when(F.col("route") == i, ring.chained(differ, part, max_distance)) for i, (ring, part) in enumerate(routes)))
+    pairs = few.alias("x").join(few.alias("y"), ["route", "head"]).where("x.id > y.id").where(chained).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return pairs, rows.where(F.col("members") > crowd).select("id", "route", "turned")
 
 
 def close_pairs(prints: DataFrame, max_distance: int = 2, crowd: int = 64) -> DataFrame:
     """Links (a, b) that connect all of ``prints`` (id, fingerprint; both unique) within ``max_distance`` bits.
 
-    Every pair found is truly that close.  In segments that more than ``crowd``
-    fingerprints share, a link may be stated through a third fingerprint's
+    Every pair found is truly that close.  Where more than ``crowd`` fingerprints
+    share two segments, a link may be stated through a third fingerprint's
     meeting point, so not every close pair is listed but all are connected.
     """
     if not 0 <= max_distance <= 2:
         raise ValueError("max_distance must be 0, 1 or 2")
     parts = max_distance + 1
-    cuts = [round(BITS * i / parts) for i in range(parts + 1)]
-    ring = prints.select("id", F.explode(F.array(*(
-        F.struct(F.lit(i).alias("part"), _turned(F.col("fingerprint"), cuts[i]).alias("turned")) for i in range(parts)
-    ))).alias("at")).select("id", "at.*")
-    width = {i: cuts[i + 1] - cuts[i] for i in range(parts)}
-    head = F.coalesce(*(F.when(F.col("part") == i, F.shiftrightunsigned("turned", BITS - width[i])) for i in range(parts)))
-    ring = ring.withColumn("head", head).checkpoint()
-    shared = ring.groupBy("part", "head").agg(F.count("*").alias("members")).where("members > 1")
-    ring = ring.join(shared, ["part", "head"]).checkpoint()
-
-    few = ring.where(F.col("members") <= crowd)
-    differ = F.col("x.turned").bitwiseXOR(F.col("y.turned"))
-    chain = F.lit(True)
-    for i in range(parts):
-        reach = 0
-        for links in range(1, parts + 1):
-            reach += width[(i + links - 1) % parts]
-            budget = links * max_distance // parts
-            chain &= (F.col("part") != i) | (F.bit_count(F.shiftrightunsigned(differ, BITS - reach) if reach < BITS else differ) <= budget)
-    pairs = (
-        few.alias("x").join(few.alias("y"), ["part", "head"]).where("x.id > y.id").where(chain)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    )
-
-    many = ring.where(F.col("members") > crowd)
-    single = [F.lit((1 << b) - ((1 << BITS) if b == BITS - 1 else 0)) for b in range(BITS - min(width.values()))]
+    whole = Ring(0, parts)
+    routes = [(whole, i) for i in range(parts)]
+    deal = lambda bits, routes, first=0: F.explode(F.array(*(
+        F.struct(F.lit(first + i).alias("route"), ring.turned(bits, part).alias("turned")) for i, (ring, part) in enumerate(routes)))).alias("at")
+    pairs, many = _search(prints.select("id", deal(F.col("fingerprint"), routes)).select("id", "at.*"), routes, max_distance, crowd)
+
+    finer = [(Ring(whole.width(i), parts), j) for i in range(parts) for j in range(parts)]
+    again = reduce(DataFrame.unionByName, (
+        many.where(F.col("route") == i).select("id", deal(F.col("turned"), finer[i * parts:(i + 1) * parts], i * parts)).select("id", "at.*") for i in range(parts)))
+    more, many = _search(again, finer, max_distance, crowd)
+
+    free = BITS - min(ring.kept + ring.width(part) for ring, part in finer)
+    single = [F.lit((1 << b) - ((1 << BITS) if b == BITS - 1 else 0)) for b in range(free)]
     if max_distance == 2:
         points = [F.struct(F.lit(0).alias("bit"), F.col("turned").bitwiseXOR(one).alias("to")) for one in [F.lit(0), *single]]
     else:
         points = [F.struct(F.lit(b).alias("bit"), F.col("turned").bitwiseOR(one).alias("to")) for b, one in enumerate([F.lit(0), *single])]
     meet = (
-        many.select("part", "id", F.explode(F.array(*points)).alias("point"))
-        .groupBy("part", "point").agg(F.collect_list("id").alias("ids")).where("size(ids) > 1")
+        many.select("route", "id", F.explode(F.array(*points)).alias("point"))
+        .groupBy("route", "point").agg(F.collect_list("id").alias("ids")).where("size(ids) > 1")
         .select(F.explode("ids").alias("a"), F.array_min("ids").alias("b")).where("a <> b")
     )
-    return pairs.unionByName(meet).distinct()
+    return pairs.unionByName(more).unionByName(meet).distinct()
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
