@@ -27,16 +27,26 @@ def reporting_delay_profile(
 
     Re-sent copies are removed first (a notification's delay is that of its
     first arrival); rows are those that reach the clean stage and carry a
-    week.  ``delay_days`` is whole days from the notification date to the
-    UTC arrival date.  All counts are partial aggregations.
+    week.  The delay is whole days from the notification date to the UTC arrival
+    date.  A horizon that had not passed for the whole week when the latest row of
+    ``raw`` landed is null: its count would still grow.  All counts are partial
+    aggregations.
     """
+    arrived = F.to_date(F.to_utc_timestamp("RECEIVED_AT", F.current_timezone()))
+    latest = raw.agg(F.max(arrived).alias("latest"))
     first = dedupe_resent_notifications(raw)
     rows = drop_denied_units(keep_known_municipalities(first, municipalities)).where(
         F.col("ID_UNIDADE").isNotNull() & F.col("SEM_NOT").isNotNull()
     )
-    delay = F.datediff(F.to_date(F.to_utc_timestamp("RECEIVED_AT", F.current_timezone())), F.col("DT_NOTIFIC"))
-    rows = rows.select(F.col("ID_MUNICIP").alias(MUNICIPALITY), F.col("SEM_NOT").alias(YEAR_WEEK), delay.alias("d"))
+    saturday = F.next_day(F.date_sub("DT_NOTIFIC", 1), "SAT")
+    rows = rows.select(
+        F.col("ID_MUNICIP").alias(MUNICIPALITY), F.col("SEM_NOT").alias(YEAR_WEEK),
+        F.datediff(arrived, "DT_NOTIFIC").alias("d"), saturday.alias("week_end"),
+    )
     landed = [F.count(F.when(F.col("d") <= h, 1)).alias(f"landed_{h}d") for h in horizons]
-    return rows.groupBy(MUNICIPALITY, YEAR_WEEK).agg(
-        F.count(F.lit(1)).alias("notifications"), *landed, F.max("d").cast("int").alias("max_delay_days")
+    weeks = rows.groupBy(MUNICIPALITY, YEAR_WEEK).agg(
+        F.count(F.lit(1)).alias("notifications"), *landed,
+        F.max("d").cast("int").alias("max_delay_days"), F.max("week_end").alias("week_end"),
     )
+    passed = {f"landed_{h}d": F.when(F.date_add("week_end", h) <= F.col("latest"), F.col(f"landed_{h}d")) for h in horizons}
+    return weeks.crossJoin(F.broadcast(latest)).withColumns(passed).drop("week_end", "latest")

@@ -411,12 +411,16 @@ WITH first AS (
     FROM notifications) WHERE rn = 1),
 rows AS (
   SELECT ID_MUNICIP AS municipality_id, SEM_NOT AS year_week,
-         CAST(CAST(RECEIVED_AT AS DATE) - DT_NOTIFIC AS INTEGER) AS d
+         CAST(CAST(RECEIVED_AT AS DATE) - DT_NOTIFIC AS INTEGER) AS d,
+         CAST((SELECT max(CAST(RECEIVED_AT AS DATE)) FROM notifications) - DT_NOTIFIC AS INTEGER)
+           - (6 - dayofweek(DT_NOTIFIC)) AS since_week
   FROM first
   WHERE ID_MUNICIP IN (SELECT municipality_id FROM municipalities)
     AND ID_UNIDADE IS NOT NULL AND ID_UNIDADE NOT IN ({_DENIED}) AND SEM_NOT IS NOT NULL)
 SELECT municipality_id, year_week, count(*) AS notifications,
-       count(*) FILTER (WHERE d <= 7) AS landed_7d, count(*) FILTER (WHERE d <= 14) AS landed_14d,
-       count(*) FILTER (WHERE d <= 28) AS landed_28d, count(*) FILTER (WHERE d <= 56) AS landed_56d,
+       CASE WHEN min(since_week) >= 7 THEN count(*) FILTER (WHERE d <= 7) END AS landed_7d,
+       CASE WHEN min(since_week) >= 14 THEN count(*) FILTER (WHERE d <= 14) END AS landed_14d,
+       CASE WHEN min(since_week) >= 28 THEN count(*) FILTER (WHERE d <= 28) END AS landed_28d,
+       CASE WHEN min(since_week) >= 56 THEN count(*) FILTER (WHERE d <= 56) END AS landed_56d,
        CAST(max(d) AS INTEGER) AS max_delay_days
 FROM rows GROUP BY 1, 2"""
