@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.operators.clean import dedupe_resent_notifications, drop_denied_units, keep_known_municipalities
+from sentinela.operators.clean import distinct_notifications, drop_denied_units, keep_known_municipalities
 from sentinela.schema import MUNICIPALITY, YEAR_WEEK
 
 # Landing horizons, in days after the notification date.
@@ -29,15 +29,16 @@ def reporting_delay_profile(
     first arrival); rows are those that reach the clean stage and carry a
     week.  The delay is whole days from the notification date to the UTC arrival
     date.  A horizon that had not passed for the whole week when the latest row of
-    ``raw`` landed is null: its count would still grow.  All counts are partial
-    aggregations.
+    ``raw`` landed is null: its count would still grow.  Only the columns counted
+    and a hash of each record are shuffled.
     """
     arrived = F.to_date(F.to_utc_timestamp("RECEIVED_AT", F.current_timezone()))
     latest = raw.agg(F.max(arrived).alias("latest"))
-    first = dedupe_resent_notifications(raw)
-    rows = drop_denied_units(keep_known_municipalities(first, municipalities)).where(
+    known = drop_denied_units(keep_known_municipalities(raw, municipalities)).where(
         F.col("ID_UNIDADE").isNotNull() & F.col("SEM_NOT").isNotNull()
     )
+    landed = F.when(F.col("EXTRACT_ID").isNotNull(), F.col("RECEIVED_AT"))
+    rows = distinct_notifications(known.withColumn("RECEIVED_AT", landed), "ID_MUNICIP", "SEM_NOT", "DT_NOTIFIC")
     saturday = F.next_day(F.date_sub("DT_NOTIFIC", 1), "SAT")
     rows = rows.select(
         F.col("ID_MUNICIP").alias(MUNICIPALITY), F.col("SEM_NOT").alias(YEAR_WEEK),

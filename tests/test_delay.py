@@ -27,3 +27,9 @@ def test_horizons_count_first_arrivals_and_wait_until_they_have_passed(spark):
 
 def test_no_notifications_have_no_profile(spark):
     assert reporting_delay_profile(notifications(spark, []), municipalities(spark, [521880])).count() == 0
+
+
+def test_whole_records_are_not_shuffled(spark, capsys):
+    reporting_delay_profile(notifications(spark, [landed(201402, dt.date(2014, 1, 6), 3)]), municipalities(spark, [521880])).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("ID_AGRAVO" in line for line in exchanges)
