@@ -124,6 +124,17 @@ def quarantine_and_clean(raw: DataFrame, municipalities: DataFrame, root: str) -
 MERGED = "merged_extracts"
 
 
+def merged_after(fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """``merged_extracts`` of each municipality in ``fresh``: the known ones and those its rows came in.
+
+    Extracts are made distinct before they meet the known ones, so no notification carries or sorts that list.
+    """
+    brought = fresh.select("ID_MUNICIP", "EXTRACT_ID").distinct().groupBy("ID_MUNICIP").agg(F.collect_set("EXTRACT_ID").alias("_brought"))
+    before = F.coalesce(MERGED, F.array().cast("array<long>"))
+    return brought.join(known, "ID_MUNICIP", "left").select(
+        F.col("ID_MUNICIP").alias(MUNICIPALITY), F.array_sort(F.array_union(before, "_brought")).alias(MERGED))
+
+
 def merge_extracts(
     spark: SparkSession, root: str, new_rows: DataFrame, municipalities: DataFrame, built_upto: int = 0
 ) -> DataFrame:
@@ -150,8 +161,7 @@ def merge_extracts(
     fresh = new_rows.join(known, "ID_MUNICIP", "left").where(
         F.col(MERGED).isNull() | ~F.array_contains(MERGED, F.col("EXTRACT_ID")))
     delta = unit_week_counts(clean_notifications(fresh.drop(MERGED), municipalities)).select(*key, "cases").checkpoint(eager=True)
-    merged_now = fresh.groupBy(F.col("ID_MUNICIP").alias(MUNICIPALITY)).agg(
-        F.array_sort(F.array_union(F.coalesce(F.first(MERGED), F.array().cast("array<long>")), F.collect_set("EXTRACT_ID"))).alias(MERGED))
+    merged_now = merged_after(fresh, known)
     touched = stored.join(delta.select(MUNICIPALITY).distinct(), MUNICIPALITY, "left_semi")
     first = F.row_number().over(Window.partitionBy(MUNICIPALITY).orderBy(UNIT, YEAR_WEEK)) == 1
     merged = (

@@ -174,3 +174,10 @@ def test_first_arrival_wins_without_sorting(spark):
     found = dedupe_resent_notifications(B.notifications(spark, rows))
     assert [(r.EXTRACT_ID, r.RECEIVED_AT) for r in found.collect()] == [(6, dt.datetime(2021, 1, 2, 1, 2, 3, 4))]
     assert "SortAggregate" not in found._jdf.queryExecution().toString()
+
+
+def test_merged_extracts_are_listed_by_municipality(spark):
+    fresh = spark.createDataFrame([(1, 5), (1, 5), (1, 4), (2, 5)], "ID_MUNICIP long, EXTRACT_ID long")
+    known = spark.createDataFrame([(1, [1, 2]), (3, [1])], "ID_MUNICIP long, merged_extracts array<long>")
+    found = build.merged_after(fresh, known)
+    assert sorted(map(tuple, found.collect())) == [(1, [1, 2, 4, 5]), (2, [5])]
