@@ -12,11 +12,14 @@ compared, or on dates and age where these are missing.  A correction may touch a
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.operators.components import connected_components
+from sentinela.operators.sieve import sieve, sift
 from sentinela.schema import EXPORT_COLUMNS
 from sentinela.session import checkpoint_root
 
@@ -38,40 +41,83 @@ BLOCKS = [("onset", "birth"), ("onset", "symptoms"), ("birth", "symptoms"), ("no
 #: Partners each record is compared with in a block, next to it in the order of all groups.
 NEIGHBORS = 10
 LEAST_LIKELY = 0.95
+#: Records that one task compares, about; municipalities with more are dealt out by block instead.
+TASK_RECORDS = 50_000
+#: What stands for a group without a value: less than every code.
+MISSING = -(2 ** 31)
+
+
+def _code(columns: list[str]) -> Column:
+    """32 bits of a hash of ``columns``; ``MISSING`` if all are null."""
+    nulls = list(map(F.isnull, columns))
+    code = F.greatest(F.shiftright(F.xxhash64(F.array(*nulls), *columns), 32), F.lit(MISSING + 1).cast("long"))
+    return F.when(reduce(Column.__and__, nulls), F.lit(MISSING).cast("long")).otherwise(code)
+
+
+PACKED = [f"codes_{i}" for i in range((len(GROUPS) + 1) // 2)]
+
 
+def _packed() -> list[Column]:
+    """The codes of all groups, two in a number, so that numbers sort as the codes do."""
+    codes = [_code(c) for c in GROUPS.values()]
+    codes += [F.lit(MISSING).cast("long")] * (len(codes) % 2)
+    pairs = zip(codes[::2], codes[1::2])
+    return [F.shiftleft(one, 32).bitwiseOR(two - MISSING).alias(name) for name, (one, two) in zip(PACKED, pairs)]
 
-def _digest(columns: list[str]) -> Column:
-    """A hash of ``columns``; null if all are."""
-    nulls = F.array(*map(F.isnull, columns))
-    return F.when(F.coalesce(*(F.col(c).cast("string") for c in columns)).isNotNull(), F.xxhash64(nulls, *columns))
 
+def _half(packed: Column, i: int) -> Column:
+    """The code of group ``i`` from the number that holds it, counted from 0 for ``MISSING``."""
+    return packed.bitwiseAND(F.lit(2 ** 32 - 1)) if i % 2 else F.shiftright(packed, 32) - MISSING
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """a, b (record ids) and agree (one bit a group) of the pairs of ``records`` worth comparing.
 
-    ``records`` has record_id, city and a hash for each group.  Groups null in both
-    agree.  In a block each record meets the ``NEIGHBORS`` that follow it, so a crowded block
-    costs no more per record than a small one; copies lie close together in it.
+def coded_records(records: DataFrame) -> list[DataFrame]:
+    """record_id, city and the packed codes of ``records``, in two tables that share no municipality.
+
+    In the first all records of a municipality lie in one partition, so whatever is grouped
+    by municipality and more needs no further shuffle.  The second has the municipalities
+    too large for that.
+    """
+    coded = records.select("record_id", F.col("ID_MUNICIP").alias("city"), *_packed()).checkpoint()
+    sizes = coded.groupBy(F.col("city").alias("large")).agg(F.count("*").alias("n")).checkpoint()
+    large = F.broadcast(sizes.where(F.col("n") > TASK_RECORDS).select("large"))
+    rest = sizes.where(F.col("n") <= TASK_RECORDS).agg(F.sum("n")).first()[0] or 0
+    same = F.col("city").eqNullSafe(F.col("large"))
+    return [coded.join(large, same, "left_anti").repartition(rest // TASK_RECORDS + 1, "city"), coded.join(large, same, "left_semi")]
+
+
+def candidate_pairs(coded: DataFrame) -> DataFrame:
+    """a, b (record ids) and agree (one bit a group) of the pairs of ``coded`` records worth comparing.
+
+    Groups null in both agree.  In a block each record meets the ``NEIGHBORS`` that follow
+    it, so a crowded block costs no more per record than a small one; copies lie close
+    together in it.
+    """
+    at = {g: _half(F.col(PACKED[i // 2]), i) for i, g in enumerate(GROUPS)}
+    keys = [F.when(F.least(*(at[g] for g in groups)) > 0, F.xxhash64(F.lit(i), *(at[g] for g in groups))) for i, groups in enumerate(BLOCKS)]
+    placed = coded.select("*", F.explode(F.array(*keys)).alias("block")).where("block is not null")
+    order = Window.partitionBy("city", "block").orderBy(*PACKED, "record_id").rowsBetween(1, NEIGHBORS)
+    met = placed.withColumn("others", F.collect_list(F.struct("record_id", *PACKED)).over(order)).withColumn("other", F.explode("others"))
+    differ = [F.col(c).bitwiseXOR(F.col(f"other.{c}")) for c in PACKED]
+    halves = [F.lit(2 ** 32 - 1), F.lit(-(2 ** 32))]
+    agree = sum((F.when(differ[i // 2].bitwiseAND(halves[i % 2 == 0]) == 0, 1 << i).otherwise(0) for i in range(len(GROUPS))), F.lit(0))
+    found = met.select("city", F.least("record_id", "other.record_id").alias("a"), F.greatest("record_id", "other.record_id").alias("b"), agree.alias("agree"))
+    return found.distinct().drop("city")
+
+
+def chance_agreement(tables: list[DataFrame]) -> np.ndarray:
+    """For each group, the chance that two records of one municipality agree on it.
+
+    ``tables`` are those of ``coded_records``.
     """
-    keys = [F.when(~F.exists(F.array(*groups), F.isnull), F.xxhash64(F.lit(i), "city", *groups)) for i, groups in enumerate(BLOCKS)]
-    placed = records.select("*", F.explode(F.array(*keys)).alias("block")).where("block is not null")
-    order = Window.partitionBy("block").orderBy(*GROUPS, "record_id").rowsBetween(1, NEIGHBORS)
-    own = F.struct("record_id", *(F.coalesce(g, F.lit(0)).alias(g) for g in GROUPS))
-    met = placed.withColumn("others", F.collect_list(own).over(order)).withColumn("other", F.explode("others"))
-    agree = sum((F.when(F.coalesce(g, F.lit(0)) == F.col(f"other.{g}"), 1 << i).otherwise(0) for i, g in enumerate(GROUPS)), F.lit(0))
-    return met.select(F.least("record_id", "other.record_id").alias("a"), F.greatest("record_id", "other.record_id").alias("b"), agree.alias("agree")).distinct()
-
-
-def chance_agreement(records: DataFrame) -> np.ndarray:
-    """For each group, the chance that two records of one municipality agree on it."""
-    cells = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.col(g).alias("value")) for i, g in enumerate(GROUPS))))
-    counts = records.select("city", cells.alias("cell")).groupBy("city", "cell.i", "cell.value").agg(F.count("*").cast("double").alias("n"))
-    sums = counts.groupBy("city", "i").agg(F.sum(F.col("n") * (F.col("n") - 1)).alias("same"), F.sum("n").alias("size"))
-    rows = sums.groupBy("i").agg(F.sum("same"), F.sum(F.col("size") * (F.col("size") - 1))).collect()
-    chance = np.full(len(GROUPS), 0.5)
-    for i, same, pairs in rows:
-        chance[i] = same / pairs if pairs else 0.5
-    return np.clip(chance, 1e-6, 1 - 1e-6)
+    same, pairs = np.zeros(len(GROUPS)), 0.0
+    for coded in tables:
+        cells = F.explode(F.array(*(_half(F.col(PACKED[i // 2]), i) + (i << 32) for i in range(len(GROUPS)))))
+        counts = coded.select("city", cells.alias("cell")).groupBy("city", "cell").agg(F.count("*").cast("double").alias("n"))
+        for i, n in counts.groupBy(F.shiftright("cell", 32).alias("i")).agg(F.sum(F.col("n") * (F.col("n") - 1))).collect():
+            same[i] += n
+        sizes = coded.groupBy("city").agg(F.count("*").cast("double").alias("n"))
+        pairs += sizes.agg(F.sum(F.col("n") * (F.col("n") - 1))).first()[0] or 0
+    return np.clip(same / pairs if pairs else np.full(len(GROUPS), 0.5), 1e-6, 1 - 1e-6)
 
 
 def match_probability(patterns: np.ndarray, n: np.ndarray, chance: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -101,16 +147,21 @@ def link_notifications(records: DataFrame, least: float = LEAST_LIKELY) -> DataF
 
     ``records`` has a unique long record_id and the export columns; others are passed on.
     Pairs that are copies with a probability of ``least`` or more are linked, and links
-    connect whole groups.  Only hashes and ids are shuffled to find them.  A table of
-    agreement patterns, at most 2 to the number of groups, is all that reaches the driver.
+    connect whole groups.  Only codes and ids are shuffled to find them, and of the records
+    themselves only those linked.  A table of agreement patterns, at most 2 to the number of
+    groups, is all that reaches the driver.  ``records`` is read three times, so store it
+    first if it is costly to compute.
     """
     checkpoint_root(records.sparkSession)
-    hashed = records.select("record_id", F.col("ID_MUNICIP").alias("city"), *(_digest(c).alias(g) for g, c in GROUPS.items())).checkpoint()
-    pairs = candidate_pairs(hashed).checkpoint()
+    coded = coded_records(records)
+    pairs = reduce(DataFrame.unionByName, map(candidate_pairs, coded)).checkpoint()
     seen = pairs.groupBy("agree").agg(F.count("*").alias("n")).toPandas()
     patterns = (seen["agree"].to_numpy()[:, None] >> np.arange(len(GROUPS))) & 1
-    likely = match_probability(patterns, seen["n"].to_numpy(float), chance_agreement(hashed)) if len(seen) else np.zeros(0)
+    likely = match_probability(patterns, seen["n"].to_numpy(float), chance_agreement(coded)) if len(seen) else np.zeros(0)
     chosen = records.sparkSession.createDataFrame([(int(a),) for a in seen["agree"][likely >= least]], "agree int")
     groups = connected_components(pairs.join(F.broadcast(chosen), "agree").select("a", "b"))
     linked = groups.select(F.col("node").alias("record_id"), F.col("component").alias("notification_id"))
-    return records.join(linked, "record_id", "left").withColumn("notification_id", F.coalesce("notification_id", "record_id"))
+    key = F.xxhash64("record_id")
+    partners = sieve(linked.select(key.alias("key")))
+    found = sift(records, key, partners).join(linked, "record_id", "left").withColumn("notification_id", F.coalesce("notification_id", "record_id"))
+    return found.unionByName(sift(records, key, partners, passing=False).withColumn("notification_id", F.col("record_id")))

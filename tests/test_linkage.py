@@ -7,6 +7,7 @@ from builders import notifications
 
 from pyspark.sql import functions as F
 
+from sentinela.operators import linkage
 from sentinela.operators.linkage import GROUPS, link_notifications
 
 
@@ -44,3 +45,17 @@ def test_records_without_partners_and_empty_tables(spark):
     rows = table(spark, made_up_rows(1)[:1] + [(7, 7, {"ID_MUNICIP": 1}), (8, 8, {"ID_MUNICIP": 1})])
     assert {(r.record_id, r.notification_id) for r in link_notifications(rows).collect()} == {(0, 0), (7, 7), (8, 8)}
     assert link_notifications(rows.limit(0)).collect() == []
+
+
+def test_large_municipalities_are_linked_like_small_ones(spark, monkeypatch):
+    rows = table(spark, made_up_rows(300))
+    links = lambda: {(r.record_id, r.notification_id) for r in link_notifications(rows).collect()}
+    small = links()
+    monkeypatch.setattr(linkage, "TASK_RECORDS", 10)
+    assert links() == small and any(a != b for a, b in small)
+
+
+def test_records_are_shuffled_once_for_all_blocks(spark):
+    coded = linkage.coded_records(table(spark, made_up_rows(50)))[0]
+    plan = linkage.candidate_pairs(coded)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
