@@ -9,13 +9,16 @@ pruning: only the chosen municipalities' files are listed and read.
 
 Before a write, rows are rebalanced on the municipality column: adaptive
 execution splits a municipality holding a large share of all rows into
-several files and packs small municipalities together.  Within a file rows
+several files and packs small municipalities together.  It goes by compressed
+bytes, of which the wide rows of the clean stage have few for the memory they take
+to sort, so many of those are dealt by their number instead.  Within a file rows
 are sorted by week (and unit), so Parquet row-group statistics let a week
 filter skip most of a large municipality's data.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -33,15 +36,19 @@ class Stage:
     schema: T.StructType
     partition: str
     order: tuple[str, ...] = ()
+    wide: bool = False
 
 
 STAGES = {
-    "clean": Stage("clean", CLEAN_SCHEMA, "ID_MUNICIP", ("SEM_NOT", "ID_UNIDADE")),
+    "clean": Stage("clean", CLEAN_SCHEMA, "ID_MUNICIP", ("SEM_NOT", "ID_UNIDADE"), wide=True),
     "counts": Stage("counts", COUNTS_SCHEMA, MUNICIPALITY, (UNIT, YEAR_WEEK)),
     "panel": Stage("panel", PANEL_SCHEMA, MUNICIPALITY, (UNIT, YEAR_WEEK)),
 }
 
 
+#: About how many rows of a wide stage one task sorts, in some 300 MB.
+TASK_ROWS = 500_000
+
 #: Column of the clean stage's later additions; ``read_stage`` passes over it.
 ARRIVAL = "arrival"
 
@@ -52,7 +59,13 @@ def stage_path(root: str, stage: str) -> str:
 
 def _arranged(df: DataFrame, spec: Stage, extra: Sequence[str]) -> DataFrame:
     """The columns of a stage, and any ``extra`` ones, dealt by municipality and sorted within files."""
-    out = df.select(*spec.schema.fieldNames(), *extra).hint("rebalance", spec.partition)
+    out = df.select(*spec.schema.fieldNames(), *extra)
+    rows = out.count() if spec.wide else 0
+    if rows > TASK_ROWS:
+        tasks = max(math.ceil(rows / TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism)
+        out = out.repartitionByRange(tasks, spec.partition, *spec.order)
+    else:
+        out = out.hint("rebalance", spec.partition)
     return out.sortWithinPartitions(spec.partition, *spec.order) if spec.order else out
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import builders as B
 from sentinela.plans import build
@@ -40,6 +41,17 @@ def test_read_prunes_partitions_and_keeps_types(spark):
     assert stages.read_stage(spark, work_dir(spark, "never-written"), "panel").count() == 0
 
 
+def test_a_large_municipality_is_sorted_by_many_tasks(spark, monkeypatch):
+    root = work_dir(spark, "test-stages")
+    monkeypatch.setattr(stages, "TASK_ROWS", 50)
+    rows = [B.case(521880, 2000000.0 + i, 201401 + i % 50) for i in range(400)] + [B.case(521881, 2000001.0, 201401)]
+    clean = build.clean_notifications(B.notifications(spark, rows))
+    stages.write_stage(clean, root, "clean")
+    stored = stages.read_stage(spark, root, "clean")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, clean.collect()))
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 100
+
+
 def test_clean_stage_keeps_accents_utf8(spark):
     root = work_dir(spark, "test-stages")
     # Made-up classification text with accents, to check the text round trip.
